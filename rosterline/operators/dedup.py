@@ -43,13 +43,16 @@ def first_non_null_per_column(df: DataFrame, key: str, order: str,
     return df.groupBy(key).agg(*aggs)
 
 
-def one_row_per_key(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """One row per key for tables whose other columns follow from the key.
-
-    Taking the least struct is deterministic even if two part tuples ever
-    hashed to one key."""
+def one_row_per_key(df: DataFrame, key: str, columns: Sequence[str],
+                    order: str | None = None) -> DataFrame:
+    """One row per key for tables whose other columns should follow from the
+    key. Where two part tuples hash to one key (a null part and its null
+    token typed as text), the row with the least ``order`` wins; without an
+    order, the least struct of values does."""
     others = [c for c in columns if c != key]
-    return (df.groupBy(key).agg(F.min(F.struct(*others)).alias("_r"))
+    picked = (F.min_by(F.struct(*others), F.col(order)) if order
+              else F.min(F.struct(*others)))
+    return (df.groupBy(key).agg(picked.alias("_r"))
               .select(*[F.col(key) if c == key else F.col(f"_r.{c}").alias(c)
                         for c in columns]))
 

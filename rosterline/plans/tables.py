@@ -2,7 +2,9 @@
 
 Link and attribute tables deduplicate with one keyed aggregation each
 (``one_row_per_key``), so each costs a single shuffle that Spark combines
-map-side, however many rows one person or one activity holds.
+map-side, however many rows one person or one activity holds. Keys hash a
+missing value as a token text ('none', 'None', 'nan'), so a null and that
+text typed by a curator share a key; the row with the least row_id wins.
 
 Every builder takes the staged rows (``plans.staging.stage``) and returns a
 table unique on its key, empty text turned to null. Foreign keys to the
@@ -73,13 +75,13 @@ def hcp_profile_as_written(staged: DataFrame, source: str = "cme") -> DataFrame:
 
 def _membership_rows(staged: DataFrame, source: str, therapeutic_area: str) -> DataFrame:
     return staged.filter(F.col("designation").isNotNull()).select(
-        "source_id", F.lower("designation").alias("designation"), "year",
+        "row_id", "source_id", F.lower("designation").alias("designation"), "year",
         recipes.event_key(therapeutic_area).alias("member_of"),
         "sponsor", "cme_name", "topic")
 
 
 def _membership_table(rows: DataFrame, source: str, therapeutic_area: str) -> DataFrame:
-    df = rows.select("source_id", "designation", "year", "member_of")
+    df = rows.select("row_id", "source_id", "designation", "year", "member_of")
     df = _person_link(df, source).withColumns({
         "source": F.lit(source),
         "therapeutic_area": F.lit(therapeutic_area),
@@ -87,7 +89,7 @@ def _membership_table(rows: DataFrame, source: str, therapeutic_area: str) -> Da
                                    F.col("member_of"), F.col("designation"),
                                    part("year", "None")),
     })
-    return _finish(one_row_per_key(df, "transaction_id", TABLE_COLUMNS["hcp_membership"]),
+    return _finish(one_row_per_key(df, "transaction_id", TABLE_COLUMNS["hcp_membership"], "row_id"),
                    "hcp_membership")
 
 
@@ -138,21 +140,21 @@ def affiliation_master(staged: DataFrame, source: str = "cme") -> DataFrame:
 
 def _affiliation_links(df: DataFrame, source: str) -> DataFrame:
     """Links from (source_id, affiliation_id) pairs."""
-    df = df.select("source_id", "affiliation_id")
+    df = df.select("row_id", "source_id", "affiliation_id")
     df = _person_link(df, source).withColumns({
         "source": F.lit(source),
         "reference": F.when(F.col("affiliation_id").isNotNull(), F.lit(source)),
         "transaction_id": hash_key(F.lower(F.lit(source)), F.col("source_id"),
                                    part("affiliation_id", "nan")),
     })
-    return _finish(one_row_per_key(df, "transaction_id", TABLE_COLUMNS["hcp_affiliation"]),
+    return _finish(one_row_per_key(df, "transaction_id", TABLE_COLUMNS["hcp_affiliation"], "row_id"),
                    "hcp_affiliation")
 
 
 def hcp_affiliation(staged: DataFrame, source: str = "cme") -> DataFrame:
     """Person-institution links from every staged row; a row without an
     institution gives the person one link with a null institution id."""
-    df = staged.select("source_id", "affiliation",
+    df = staged.select("row_id", "source_id", "affiliation",
                        *[v.alias(k) for k, v in recipes.folded_location().items()])
     return _affiliation_links(df.withColumn("affiliation_id", recipes.affiliation_id()), source)
 
@@ -167,21 +169,21 @@ def hcp_affiliation_as_written(staged: DataFrame, master: DataFrame,
                       "affiliation_id")
     cond = ((F.col("affiliation") == F.col("_a")) & (F.col("city") == F.col("_c"))
             & (F.col("state") == F.col("_st")) & (F.col("country") == F.col("_co")))
-    rows = staged.select("source_id", "affiliation", "city", "state", "country")
+    rows = staged.select("row_id", "source_id", "affiliation", "city", "state", "country")
     df = rows.join(m, cond, "left")
     return _affiliation_links(df, source)
 
 
 def _specialization(staged: DataFrame, source: str, cleaner) -> DataFrame:
     df = staged.filter(F.col("specialization").isNotNull()).select(
-        "source_id", F.explode(raw_items("specialization")).alias("item"))
-    df = df.select("source_id", cleaner("item").alias("specialization"))
+        "row_id", "source_id", F.explode(raw_items("specialization")).alias("item"))
+    df = df.select("row_id", "source_id", cleaner("item").alias("specialization"))
     df = df.filter(F.col("specialization") != F.lit(""))
     df = _person_link(df, source).withColumns({
         "source": F.lit(source),
         "transaction_id": hash_key(F.lit(source), F.col("source_id"), F.col("specialization")),
     })
-    return _finish(one_row_per_key(df, "transaction_id", TABLE_COLUMNS["hcp_specialization"]),
+    return _finish(one_row_per_key(df, "transaction_id", TABLE_COLUMNS["hcp_specialization"], "row_id"),
                    "hcp_specialization")
 
 
@@ -202,14 +204,14 @@ def hcp_contact(staged: DataFrame, source: str = "cme") -> DataFrame:
     """One row per person and contact text: stripped, case kept, neither
     validated nor split. A white-space-only contact stays as a null row."""
     df = staged.filter(F.col("contact").isNotNull()).select(
-        "source_id", empty_to_null(strip("contact")).alias("contact"))
+        "row_id", "source_id", empty_to_null(strip("contact")).alias("contact"))
     df = _person_link(df, source).withColumns({
         "source": F.lit(source),
         "contact_type": F.lit("email"),
         "transaction_id": hash_key(F.lit(source), F.col("source_id"), F.lit("email"),
                                    part("contact", "None")),
     })
-    return _finish(one_row_per_key(df, "transaction_id", TABLE_COLUMNS["hcp_contact"]),
+    return _finish(one_row_per_key(df, "transaction_id", TABLE_COLUMNS["hcp_contact"], "row_id"),
                    "hcp_contact")
 
 
@@ -217,13 +219,13 @@ def hcp_credential(staged: DataFrame, source: str = "cme") -> DataFrame:
     """One row per person and credential text, folded and not split on
     commas. A white-space-only credential stays as a null row."""
     df = staged.filter(F.col("credential").isNotNull()).select(
-        "source_id", empty_to_null(fold("credential")).alias("credential"))
+        "row_id", "source_id", empty_to_null(fold("credential")).alias("credential"))
     df = _person_link(df, source).withColumns({
         "source": F.lit(source),
         "transaction_id": hash_key(F.lit(source), F.col("source_id"),
                                    part("credential", "none")),
     })
-    return _finish(one_row_per_key(df, "transaction_id", TABLE_COLUMNS["hcp_credential"]),
+    return _finish(one_row_per_key(df, "transaction_id", TABLE_COLUMNS["hcp_credential"], "row_id"),
                    "hcp_credential")
 
 
@@ -231,7 +233,7 @@ def hcp_add_features(staged: DataFrame, source: str = "cme") -> DataFrame:
     """One row per person and (biography, disclosure) pair, both folded; a
     disclosure without a biography is dropped."""
     df = staged.filter(F.col("overview").isNotNull()).select(
-        "source_id",
+        "row_id", "source_id",
         empty_to_null(fold("overview")).alias("overview"),
         empty_to_null(fold("cme_disclosure")).alias("cme_disclosure"))
     df = _person_link(df, source).withColumns({
@@ -239,7 +241,7 @@ def hcp_add_features(staged: DataFrame, source: str = "cme") -> DataFrame:
         "transaction_id": hash_key(F.lit(source), F.col("source_id"),
                                    part("overview", "none"), part("cme_disclosure", "none")),
     })
-    return _finish(one_row_per_key(df, "transaction_id", TABLE_COLUMNS["hcp_add_features"]),
+    return _finish(one_row_per_key(df, "transaction_id", TABLE_COLUMNS["hcp_add_features"], "row_id"),
                    "hcp_add_features")
 
 
