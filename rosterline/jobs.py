@@ -11,8 +11,13 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rosterline.plans import staging, tables
+from rosterline.plans import audits, pipeline, reports, staging, tables
+from rosterline.schema import STORED_EVENT_COLUMNS
+from rosterline.session import new_run_folder
+from rosterline.sinks.load import append_new, typed_events, upsert
+from rosterline.sinks.store import TableStore
 from rosterline.sources import tables as inputs
 
 SOURCE = "cme"
@@ -125,3 +130,136 @@ def hcp_affiliation_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hcp_specialization_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.hcp_specialization_as_written(_staged(spark, data_dir), SOURCE)
+
+
+# Audits ---------------------------------------------------------------------
+
+def merged_identity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.merged_identity_audit(_staged(spark, data_dir))
+
+
+def event_title_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.event_title_variants(_staged(spark, data_dir), THERAPEUTIC_AREA)
+
+
+def institution_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.institution_spelling_variants(_staged(spark, data_dir))
+
+
+def hash_part_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.hash_part_collisions(_staged(spark, data_dir), THERAPEUTIC_AREA)
+
+
+def profile_url_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.profile_url_conflicts(_staged(spark, data_dir))
+
+
+def contact_case_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.contact_case_variants(tables.hcp_contact(_staged(spark, data_dir), SOURCE))
+
+
+# Reports --------------------------------------------------------------------
+
+def _built(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return tables.build_all(_staged(spark, data_dir), SOURCE, THERAPEUTIC_AREA)
+
+
+def event_roster(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _built(spark, data_dir)
+    return reports.event_roster(t["cme_events"], t["hcp_profile"], t["hcp_membership"])
+
+
+def hcp_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.hcp_directory(_built(spark, data_dir))
+
+
+def event_participation(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _built(spark, data_dir)
+    return reports.event_participation(t["cme_events"], t["hcp_membership"])
+
+
+def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = inputs.sheet_rows(spark, data_dir)
+    staged = staging.stage(raw, SOURCE)
+    return reports.load_report(raw, staged, tables.build_all(staged, SOURCE, THERAPEUTIC_AREA))
+
+
+def approx_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = inputs.sheet_rows(spark, data_dir)
+    staged = staging.stage(raw, SOURCE)
+    return reports.load_report(raw, staged, tables.build_all(staged, SOURCE, THERAPEUTIC_AREA),
+                               approx=True)
+
+
+def dangling_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.dangling_reference_check(_built(spark, data_dir))
+
+
+def late_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.late_file_report(inputs.sheet_rows(spark, data_dir))
+
+
+def file_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.file_load_summary(inputs.sheet_rows(spark, data_dir))
+
+
+def new_events_by_landing_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.new_events_by_landing_day(inputs.sheet_rows(spark, data_dir), THERAPEUTIC_AREA)
+
+
+# Stored forms and loads -------------------------------------------------------
+
+def typed_event_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return typed_events(cme_events(spark, data_dir), RUN_TIME)
+
+
+def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.constraint_violations(typed_event_table(spark, data_dir))
+
+
+def _store(spark: SparkSession, job: str) -> tuple[TableStore, str]:
+    folder = new_run_folder(spark, job)
+    return TableStore(spark, f"{folder}/store"), folder
+
+
+def event_append_new(spark: SparkSession, data_dir: str) -> DataFrame:
+    store, _ = _store(spark, "event_append_new")
+    store.write("cme_events", inputs.event_store(spark, data_dir).select(*STORED_EVENT_COLUMNS))
+    batch = typed_event_table(spark, data_dir).select(*STORED_EVENT_COLUMNS)
+    return append_new(store, "cme_events", batch, "transaction_id")
+
+
+def event_store_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    store, _ = _store(spark, "event_store_merge")
+    store.write("cme_events", inputs.event_store(spark, data_dir).select(*STORED_EVENT_COLUMNS))
+    batch = typed_event_table(spark, data_dir).drop("created_at", "updated_at")
+    return upsert(store, "cme_events", batch, "transaction_id", RUN_TIME)
+
+
+def incremental_profile_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    store, _ = _store(spark, "incremental_profile_load")
+    raw = inputs.sheet_rows(spark, data_dir)
+    for part_rows, run_time in ((raw.filter(F.col("landed_at") < F.lit(SPLIT_TIME)), SPLIT_TIME),
+                                (raw.filter(F.col("landed_at") >= F.lit(SPLIT_TIME)), RUN_TIME)):
+        batch = tables.hcp_profile(staging.stage(part_rows, SOURCE), SOURCE)
+        out = upsert(store, "hcp_profile", batch, "transaction_id", run_time)
+    return out
+
+
+def cme_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    store, folder = _store(spark, "cme_full_load")
+    return pipeline.full_load(spark, inputs.sheet_rows(spark, data_dir), store, folder, RUN_TIME,
+                              stored_events=inputs.event_store(spark, data_dir),
+                              source=SOURCE, therapeutic_area=THERAPEUTIC_AREA)
+
+
+def incremental_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    store, folder = _store(spark, "incremental_full_load")
+    raw = inputs.sheet_rows(spark, data_dir)
+    events = inputs.event_store(spark, data_dir)
+    pipeline.full_load(spark, raw.filter(F.col("landed_at") < F.lit(SPLIT_TIME)), store,
+                       f"{folder}/run1", SPLIT_TIME, stored_events=events,
+                       source=SOURCE, therapeutic_area=THERAPEUTIC_AREA)
+    pipeline.full_load(spark, raw.filter(F.col("landed_at") >= F.lit(SPLIT_TIME)), store,
+                       f"{folder}/run2", RUN_TIME, source=SOURCE, therapeutic_area=THERAPEUTIC_AREA)
+    return pipeline.stored_row_counts(spark, store)
