@@ -19,6 +19,8 @@ from rosterline.session import new_run_folder
 from rosterline.sinks.load import append_new, typed_events, upsert
 from rosterline.sinks.store import TableStore
 from rosterline.sources import tables as inputs
+from rosterline.sources import workbooks
+from rosterline.streaming import event_ingest, restart
 
 SOURCE = "cme"
 THERAPEUTIC_AREA = "oncology"
@@ -263,3 +265,61 @@ def incremental_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     pipeline.full_load(spark, raw.filter(F.col("landed_at") >= F.lit(SPLIT_TIME)), store,
                        f"{folder}/run2", RUN_TIME, source=SOURCE, therapeutic_area=THERAPEUTIC_AREA)
     return pipeline.stored_row_counts(spark, store)
+
+
+# Workbooks ------------------------------------------------------------------
+
+def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
+    return workbooks.decode_workbooks(inputs.workbook_files(spark, data_dir))
+
+
+def workbook_folder_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return workbooks.folder_scan(_decoded(spark, data_dir))
+
+
+def workbook_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return workbooks.quarantine(_decoded(spark, data_dir))
+
+
+def workbook_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return workbooks.header_drift(_decoded(spark, data_dir))
+
+
+def workbook_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    store, folder = _store(spark, "workbook_full_load")
+    decoded = _decoded(spark, data_dir)
+    # Decode once: the scan feeds staging, and the file records stay
+    # available for quarantine reporting.
+    decoded.write.parquet(f"{folder}/decoded")
+    decoded = spark.read.parquet(f"{folder}/decoded")
+    raw = workbooks.as_sheet_rows(workbooks.folder_scan(decoded))
+    return pipeline.full_load(spark, raw, store, folder, RUN_TIME,
+                              stored_events=inputs.event_store(spark, data_dir),
+                              source=SOURCE, therapeutic_area=THERAPEUTIC_AREA)
+
+
+# Streaming and restartable loads ------------------------------------------------
+
+def streaming_event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    store, folder = _store(spark, "streaming_event_ingest")
+    schema = inputs.sheet_rows(spark, data_dir).schema
+    stream = event_ingest.sheet_row_stream(spark, data_dir, schema, glob="cme_sheet_rows.parquet")
+    ingest = event_ingest.EventIngest(spark, store, inputs.event_store(spark, data_dir),
+                                      THERAPEUTIC_AREA)
+    event_ingest.run_ingest(spark, stream, ingest, f"{folder}/checkpoint")
+    return ingest.result()
+
+
+def restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+    store, _ = _store(spark, "restart_after_stop")
+    raw = inputs.sheet_rows(spark, data_dir)
+    base = inputs.event_store(spark, data_dir)
+    args = dict(source=SOURCE, therapeutic_area=THERAPEUTIC_AREA, files_per_commit=4)
+    try:
+        # A first run that stops part-way; the second run resumes from the
+        # progress record and finishes.
+        restart.load_files(spark, raw, store, base, RUN_TIME, stop_after=8, **args)
+    except restart.StopRequested:
+        pass
+    out = restart.load_files(spark, raw, store, base, RUN_TIME, **args)
+    return out.drop("created_at", "updated_at")

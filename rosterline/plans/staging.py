@@ -82,12 +82,12 @@ def distinct_sheet_rows(raw: DataFrame) -> DataFrame:
     return out.filter(~all_null()).select("row_id", *KEPT_COLUMNS, "copies")
 
 
-def _distinct_rows(raw: DataFrame) -> DataFrame:
+def _distinct_rows(raw: DataFrame, within=()) -> DataFrame:
     df = conform(missing_markers(raw))
-    return distinct_keep_least(df, KEPT_COLUMNS, "row_id").filter(~all_null())
+    return distinct_keep_least(df, [*KEPT_COLUMNS, *within], "row_id").filter(~all_null())
 
 
-def identify(rows: DataFrame, source: str) -> DataFrame:
+def identify(rows: DataFrame, source: str, keep=()) -> DataFrame:
     """Canonical year and dedup id, name parts, source and person identity
     for rows whose name holds text."""
     df = rows.withColumns({
@@ -97,13 +97,17 @@ def identify(rows: DataFrame, source: str) -> DataFrame:
     df = df.withColumns(name_parts("hcp_full_name"))
     df = df.withColumns({"source": F.lit(source)})
     df = df.withColumn("source_id", recipes.source_id())
-    return df.select(*STAGED_COLUMNS)
+    return df.select(*STAGED_COLUMNS, *keep)
 
 
-def stage(raw: DataFrame, source: str = "cme") -> DataFrame:
-    """Staged rows: one per kept distinct sheet row that names a person."""
-    rows = _distinct_rows(raw).filter(has_text("hcp_full_name"))
-    return identify(rows, source)
+def stage(raw: DataFrame, source: str = "cme", within=()) -> DataFrame:
+    """Staged rows: one per kept distinct sheet row that names a person.
+
+    ``within`` names columns that scope copy removal: rows are copies only
+    when they are equal and share those columns (one file, say), and the
+    columns are kept in the output."""
+    rows = _distinct_rows(raw, within).filter(has_text("hcp_full_name"))
+    return identify(rows, source, within)
 
 
 def staging_rejects(raw: DataFrame) -> DataFrame:
