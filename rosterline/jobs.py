@@ -162,39 +162,47 @@ def contact_case_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Reports --------------------------------------------------------------------
 
-def _built(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return tables.build_all(_staged(spark, data_dir), SOURCE, THERAPEUTIC_AREA)
+def _written_stage(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    """Staged rows written once to the job's run folder and read back, so
+    jobs that combine several tables stage the raw rows once instead of once
+    per table they read."""
+    folder = new_run_folder(spark, job)
+    return pipeline.stage_once(spark, inputs.sheet_rows(spark, data_dir), f"{folder}/staged", SOURCE)
+
+
+def _built(spark: SparkSession, data_dir: str, job: str) -> dict[str, DataFrame]:
+    return tables.build_all(_written_stage(spark, data_dir, job), SOURCE, THERAPEUTIC_AREA)
 
 
 def event_roster(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _built(spark, data_dir)
+    t = _built(spark, data_dir, "event_roster")
     return reports.event_roster(t["cme_events"], t["hcp_profile"], t["hcp_membership"])
 
 
 def hcp_directory(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.hcp_directory(_built(spark, data_dir))
+    return reports.hcp_directory(_built(spark, data_dir, "hcp_directory"))
 
 
 def event_participation(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _built(spark, data_dir)
+    t = _built(spark, data_dir, "event_participation")
     return reports.event_participation(t["cme_events"], t["hcp_membership"])
 
 
 def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = inputs.sheet_rows(spark, data_dir)
-    staged = staging.stage(raw, SOURCE)
+    staged = _written_stage(spark, data_dir, "load_report")
     return reports.load_report(raw, staged, tables.build_all(staged, SOURCE, THERAPEUTIC_AREA))
 
 
 def approx_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = inputs.sheet_rows(spark, data_dir)
-    staged = staging.stage(raw, SOURCE)
+    staged = _written_stage(spark, data_dir, "approx_load_report")
     return reports.load_report(raw, staged, tables.build_all(staged, SOURCE, THERAPEUTIC_AREA),
                                approx=True)
 
 
 def dangling_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.dangling_reference_check(_built(spark, data_dir))
+    return reports.dangling_reference_check(_built(spark, data_dir, "dangling_reference_check"))
 
 
 def late_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -323,3 +331,14 @@ def restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
         pass
     out = restart.load_files(spark, raw, store, base, RUN_TIME, **args)
     return out.drop("created_at", "updated_at")
+
+
+# Added views --------------------------------------------------------------------
+
+def specialty_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.specialty_headcount(tables.hcp_specialization(_staged(spark, data_dir), SOURCE))
+
+
+def sponsor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _built(spark, data_dir, "sponsor_summary")
+    return reports.sponsor_summary(t["cme_events"], t["hcp_membership"])

@@ -467,6 +467,18 @@ RESTART_AFTER_STOP = (
     "UNION ALL SELECT transaction_id, 'oncology', nullif(lower(sponsor), ''), nullif(cme_name, ''), "
     f"nullif(lower(topic), ''), {_YEAR_DATE}, nullif(cme_url, '') FROM first")
 
+SPECIALTY_HEADCOUNT = (f"{_PREFIX}, {_T_SPECIALIZATION} SELECT specialization, count(DISTINCT source_id) "
+                       "AS people FROM hcp_specialization GROUP BY specialization")
+
+SPONSOR_SUMMARY = (
+    f"{_ALL_TABLES}, ev AS (SELECT transaction_id, sponsor, CASE WHEN regexp_full_match(year, '[0-9]{{4}}') "
+    "THEN CAST(year AS INTEGER) END AS y FROM cme_events) SELECT e.sponsor, count(*) AS activities, "
+    "min(y) AS first_year, max(y) AS last_year, "
+    "coalesce(sum((SELECT count(*) FROM hcp_membership m WHERE m.member_of = e.transaction_id)), 0) "
+    "AS memberships, (SELECT count(DISTINCT m.source_id) FROM hcp_membership m JOIN ev e2 "
+    "ON e2.transaction_id = m.member_of WHERE e2.sponsor IS NOT DISTINCT FROM e.sponsor) AS people "
+    "FROM ev e GROUP BY e.sponsor")
+
 # Job name -> reference statement.
 REFERENCE_SQL = {
     "missing_markers": MISSING_MARKERS,
@@ -513,4 +525,6 @@ REFERENCE_SQL = {
     "file_load_summary": FILE_LOAD_SUMMARY,
     "streaming_event_ingest": STREAMING_EVENT_INGEST,
     "restart_after_stop": RESTART_AFTER_STOP,
+    "specialty_headcount": SPECIALTY_HEADCOUNT,
+    "sponsor_summary": SPONSOR_SUMMARY,
 }

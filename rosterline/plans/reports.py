@@ -127,25 +127,38 @@ def dangling_reference_check(t: Mapping[str, DataFrame]) -> DataFrame:
     """Per foreign key column: child rows whose non-null value has no parent
     row (dangling) and child rows whose value is null.
 
-    Child values are counted per distinct value first, so the lookup join
-    sees one row per referenced key however many children point at it."""
-    results = []
-    for child, column, parent, pkey in FOREIGN_KEYS:
-        counts = (t[child].groupBy(F.col(column).alias("_v"))
-                  .agg(F.count(F.lit(1)).alias("_n")))
-        parents = t[parent].select(F.col(pkey).alias("_v"), F.lit(True).alias("_p")).distinct()
-        flagged = counts.join(parents, "_v", "left")
-        results.append(flagged.agg(
-            F.coalesce(F.sum(F.when(F.col("_v").isNotNull() & F.col("_p").isNull(), F.col("_n"))),
-                       F.lit(0)).cast("bigint").alias("dangling"),
-            F.coalesce(F.sum(F.when(F.col("_v").isNull(), F.col("_n"))),
-                       F.lit(0)).cast("bigint").alias("nulls"),
-        ).select(F.lit(child).alias("table_name"), F.lit(column).alias("column_name"),
-                 "dangling", "nulls"))
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
+    Each table is read once: every child's foreign key values are stacked
+    into one (table, column, parent, value) frame and counted per distinct
+    value, parent keys are stacked likewise, and one join on (parent, value)
+    resolves them all. The join sees one row per referenced key, however
+    many children point at it."""
+    refs = None
+    for child in dict.fromkeys(c for c, _, _, _ in FOREIGN_KEYS):
+        cols = [(col, parent) for c, col, parent, _ in FOREIGN_KEYS if c == child]
+        part = t[child].select(F.explode(F.array(*[
+            F.struct(F.lit(col).alias("column_name"), F.lit(parent).alias("parent"),
+                     F.col(col).alias("value")) for col, parent in cols])).alias("r"))
+        part = part.select(F.lit(child).alias("table_name"), "r.*")
+        refs = part if refs is None else refs.unionByName(part)
+    counts = refs.groupBy("table_name", "column_name", "parent", "value").agg(F.count(F.lit(1)).alias("n"))
+    keys = None
+    for parent, pkey in dict.fromkeys((p, k) for _, _, p, k in FOREIGN_KEYS):
+        part = t[parent].select(F.lit(parent).alias("parent"), F.col(pkey).alias("value"))
+        keys = part if keys is None else keys.unionByName(part)
+    keys = keys.filter(F.col("value").isNotNull()).distinct().withColumn("found", F.lit(True))
+    flagged = counts.join(keys, ["parent", "value"], "left")
+    out = flagged.groupBy("table_name", "column_name").agg(
+        F.sum(F.when(F.col("value").isNotNull() & F.col("found").isNull(), F.col("n"))
+              .otherwise(0)).cast("bigint").alias("dangling"),
+        F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).cast("bigint").alias("nulls"))
+    # Every checked column appears, also when its table is empty.
+    spark = refs.sparkSession
+    checked = spark.createDataFrame([(c, col) for c, col, _, _ in FOREIGN_KEYS],
+                                    "table_name string, column_name string")
+    out = checked.join(out, ["table_name", "column_name"], "left")
+    return out.select("table_name", "column_name",
+                      F.coalesce("dangling", F.lit(0)).cast("bigint").alias("dangling"),
+                      F.coalesce("nulls", F.lit(0)).cast("bigint").alias("nulls"))
 
 
 def constraint_violations(stored_events: DataFrame, max_length: int = 255) -> DataFrame:
@@ -241,3 +254,31 @@ def new_events_by_landing_day(raw: DataFrame, therapeutic_area: str = "oncology"
     keyed = df.select(recipes.event_key(therapeutic_area).alias("k"), "landed_at")
     first = keyed.filter(F.col("k").isNotNull()).groupBy("k").agg(F.min("landed_at").alias("first"))
     return first.groupBy(utc_date("first").alias("day")).agg(F.count(F.lit(1)).alias("new_keys"))
+
+
+def specialty_headcount(specializations: DataFrame) -> DataFrame:
+    """Per single specialty, the number of distinct people holding it."""
+    return (specializations.groupBy("specialization")
+            .agg(F.count_distinct("source_id").alias("people")))
+
+
+def sponsor_summary(events: DataFrame, memberships: DataFrame) -> DataFrame:
+    """Per sponsor (lowercased; null for activities without one): activities,
+    first and last activity year, memberships and distinct people.
+
+    Memberships are counted per activity first (a partial aggregate), so the
+    join to activities carries one row per activity, however many people one
+    activity holds; people are counted distinct per sponsor in two levels."""
+    ev = events.select(F.col("transaction_id").alias("member_of"), "sponsor",
+                       F.when(F.col("year").rlike(r"^[0-9]{4}$"), F.col("year").cast("int")).alias("y"))
+    per_event = ev.groupBy("sponsor").agg(
+        F.count(F.lit(1)).alias("activities"), F.min("y").alias("first_year"),
+        F.max("y").alias("last_year"))
+    people = (memberships.select("member_of", "source_id")
+              .join(ev.select("member_of", "sponsor"), "member_of", "inner"))
+    per_people = people.groupBy("sponsor").agg(
+        F.count(F.lit(1)).alias("memberships"), F.count_distinct("source_id").alias("people"))
+    out = per_event.join(per_people, per_event["sponsor"].eqNullSafe(per_people["sponsor"]), "left")
+    return out.select(per_event["sponsor"], "activities", "first_year", "last_year",
+                      F.coalesce("memberships", F.lit(0)).cast("bigint").alias("memberships"),
+                      F.coalesce("people", F.lit(0)).cast("bigint").alias("people"))

@@ -104,3 +104,13 @@ def test_streaming_ingest_is_order_and_replay_independent(spark, data_root, tmp_
     # Restarting with the same checkpoint processes nothing new.
     event_ingest.run_ingest(spark, stream, ingest, f"{tmp_folder}/checkpoint")
     assert sorted(map(tuple, ingest.result().collect()), key=repr) == expected
+
+
+def test_jdbc_merge_statement():
+    from rosterline.sinks.jdbc import insert_new_statement, merge_statement
+    stmt = merge_statement("hcp_profile", "hcp_profile_staging", ["transaction_id", "source_id"],
+                           ["transaction_id"])
+    assert stmt == ('INSERT INTO hcp_profile ("transaction_id", "source_id") SELECT "transaction_id", '
+                    '"source_id" FROM hcp_profile_staging ON CONFLICT ("transaction_id") DO UPDATE SET '
+                    '"source_id" = EXCLUDED."source_id", "updated_at" = now()')
+    assert insert_new_statement("e", "s", ["k"], ["k"]).endswith('ON CONFLICT ("k") DO NOTHING')
