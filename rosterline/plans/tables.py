@@ -104,7 +104,7 @@ def hcp_membership(staged: DataFrame, source: str = "cme",
 
 def hcp_membership_as_written(staged: DataFrame, source: str = "cme",
                               therapeutic_area: str = "oncology") -> DataFrame:
-    """Memberships with the original activity match: a row survives only if
+    """Memberships with the literal activity match: a row survives only if
     some staged row with the same lowercased sponsor and topic and the same
     year has a title exactly equal to this row's lowercased title. A title
     only ever typed with capitals matches nothing; null parts never match."""
@@ -161,7 +161,7 @@ def hcp_affiliation(staged: DataFrame, source: str = "cme") -> DataFrame:
 
 def hcp_affiliation_as_written(staged: DataFrame, master: DataFrame,
                                source: str = "cme") -> DataFrame:
-    """Links with the original lookup: a row finds the institution table row
+    """Links with the literal lookup: a row finds the institution table row
     whose name, city, state and country equal its own raw, unfolded texts
     (all four non-null; null never matches), else gets a null id."""
     m = master.select(F.col("affiliation").alias("_a"), F.col("city").alias("_c"),
@@ -195,7 +195,7 @@ def hcp_specialization(staged: DataFrame, source: str = "cme") -> DataFrame:
 
 
 def hcp_specialization_as_written(staged: DataFrame, source: str = "cme") -> DataFrame:
-    """Specialties with the original conjunction removal, which deletes every
+    """Specialties with the literal conjunction removal, which deletes every
     'and' inside an item that starts or ends with the word."""
     return _specialization(staged, source, clean_item_as_written)
 
