@@ -170,7 +170,14 @@ def hcp_affiliation_as_written(staged: DataFrame, master: DataFrame,
     cond = ((F.col("affiliation") == F.col("_a")) & (F.col("city") == F.col("_c"))
             & (F.col("state") == F.col("_st")) & (F.col("country") == F.col("_co")))
     rows = staged.select("row_id", "source_id", "affiliation", "city", "state", "country")
-    df = rows.join(m, cond, "left")
+    # Rows with a null lookup column can match nothing; keeping them out of
+    # the join keeps their null keys from piling into one shuffle partition.
+    complete = (F.col("affiliation").isNotNull() & F.col("city").isNotNull()
+                & F.col("state").isNotNull() & F.col("country").isNotNull())
+    matched = rows.filter(complete).join(m, cond, "left").select("row_id", "source_id", "affiliation_id")
+    unmatched = rows.filter(~complete).select(
+        "row_id", "source_id", F.lit(None).cast("string").alias("affiliation_id"))
+    df = matched.unionByName(unmatched)
     return _affiliation_links(df, source)
 
 

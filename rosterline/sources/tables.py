@@ -32,3 +32,14 @@ def workbook_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The activity table as a previous load stored it."""
     return read_table(spark, data_dir, "cme_event_store")
+
+
+def union_sheet_frames(frames) -> DataFrame:
+    """Stack sheet-row frames whose column sets differ (exports of sheets with
+    different layouts), aligning columns by name; a column a frame lacks is
+    null in its rows."""
+    frames = list(frames)
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out

@@ -142,3 +142,24 @@ def test_decode_cases(spark):
     assert b_headers == headers_b and b_unknown == ["Extra column"]
     assert b_absent == [h for h in SHEET_HEADERS if h not in REQUIRED]
     assert drift["landing/cme/2024/01/c.xlsx"][2] == ["Sponsor"]
+
+
+def test_landing_folder_through_binary_file_source(spark, tmp_folder):
+    import os
+    headers = list(SHEET_HEADERS)
+    for name, person in [("a.xlsx", "Ann Lee"), ("b.xlsx", "Kim Roe")]:
+        os.makedirs(f"{tmp_folder}/cme/2024/01", exist_ok=True)
+        with open(f"{tmp_folder}/cme/2024/01/{name}", "wb") as fh:
+            fh.write(workbook([(1, headers), (2, row_values(headers, name=person, title="t", sponsor="s",
+                                                             topic="x", year=2020))]))
+    files = workbooks.read_landing_folder(spark, tmp_folder, glob="*.xlsx")
+    rows = workbooks.folder_scan(workbooks.decode_workbooks(files))
+    assert sorted(r.hcp_full_name for r in rows.collect()) == ["Ann Lee", "Kim Roe"]
+
+
+def test_union_of_sheet_frames_aligns_by_name(spark):
+    from rosterline.sources.tables import union_sheet_frames
+    a = spark.createDataFrame([(1, "Ann", "MD")], "row_id long, hcp_full_name string, credential string")
+    b = spark.createDataFrame([("Kim", 2)], "hcp_full_name string, row_id long")
+    got = sorted(map(tuple, union_sheet_frames([a, b]).collect()))
+    assert got == [(1, "Ann", "MD"), (2, "Kim", None)]
