@@ -32,6 +32,12 @@ def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.stage(inputs.sheet_rows(spark, data_dir), SOURCE)
 
 
+def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Identified rows: enough for the tables and set-based views, which come
+    out the same as from staged rows (see ``staging.identified_rows``)."""
+    return staging.identified_rows(inputs.sheet_rows(spark, data_dir), SOURCE)
+
+
 # Staging -------------------------------------------------------------------
 
 def missing_markers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,56 +88,56 @@ def specialty_items(spark: SparkSession, data_dir: str) -> DataFrame:
 # The nine tables ------------------------------------------------------------
 
 def cme_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.cme_events(_staged(spark, data_dir), THERAPEUTIC_AREA)
+    return tables.cme_events(_rows(spark, data_dir), THERAPEUTIC_AREA)
 
 
 def hcp_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.hcp_profile(_staged(spark, data_dir), SOURCE)
+    return tables.hcp_profile(_rows(spark, data_dir), SOURCE)
 
 
 def hcp_membership(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.hcp_membership(_staged(spark, data_dir), SOURCE, THERAPEUTIC_AREA)
+    return tables.hcp_membership(_rows(spark, data_dir), SOURCE, THERAPEUTIC_AREA)
 
 
 def affiliation_master(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.affiliation_master(_staged(spark, data_dir), SOURCE)
+    return tables.affiliation_master(_rows(spark, data_dir), SOURCE)
 
 
 def hcp_affiliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.hcp_affiliation(_staged(spark, data_dir), SOURCE)
+    return tables.hcp_affiliation(_rows(spark, data_dir), SOURCE)
 
 
 def hcp_specialization(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.hcp_specialization(_staged(spark, data_dir), SOURCE)
+    return tables.hcp_specialization(_rows(spark, data_dir), SOURCE)
 
 
 def hcp_contact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.hcp_contact(_staged(spark, data_dir), SOURCE)
+    return tables.hcp_contact(_rows(spark, data_dir), SOURCE)
 
 
 def hcp_credential(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.hcp_credential(_staged(spark, data_dir), SOURCE)
+    return tables.hcp_credential(_rows(spark, data_dir), SOURCE)
 
 
 def hcp_add_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.hcp_add_features(_staged(spark, data_dir), SOURCE)
+    return tables.hcp_add_features(_rows(spark, data_dir), SOURCE)
 
 
 def hcp_profile_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.hcp_profile_as_written(_staged(spark, data_dir), SOURCE)
+    return tables.hcp_profile_as_written(_rows(spark, data_dir), SOURCE)
 
 
 def hcp_membership_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.hcp_membership_as_written(_staged(spark, data_dir), SOURCE, THERAPEUTIC_AREA)
+    return tables.hcp_membership_as_written(_rows(spark, data_dir), SOURCE, THERAPEUTIC_AREA)
 
 
 def hcp_affiliation_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
-    staged = _staged(spark, data_dir)
+    staged = _rows(spark, data_dir)
     return tables.hcp_affiliation_as_written(staged, tables.affiliation_master(staged, SOURCE), SOURCE)
 
 
 def hcp_specialization_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.hcp_specialization_as_written(_staged(spark, data_dir), SOURCE)
+    return tables.hcp_specialization_as_written(_rows(spark, data_dir), SOURCE)
 
 
 # Audits ---------------------------------------------------------------------
@@ -149,15 +155,15 @@ def institution_spelling_variants(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def hash_part_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.hash_part_collisions(_staged(spark, data_dir), THERAPEUTIC_AREA)
+    return audits.hash_part_collisions(_rows(spark, data_dir), THERAPEUTIC_AREA)
 
 
 def profile_url_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.profile_url_conflicts(_staged(spark, data_dir))
+    return audits.profile_url_conflicts(_rows(spark, data_dir))
 
 
 def contact_case_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.contact_case_variants(tables.hcp_contact(_staged(spark, data_dir), SOURCE))
+    return audits.contact_case_variants(tables.hcp_contact(_rows(spark, data_dir), SOURCE))
 
 
 # Reports --------------------------------------------------------------------
@@ -170,8 +176,15 @@ def _written_stage(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
     return pipeline.stage_once(spark, inputs.sheet_rows(spark, data_dir), f"{folder}/staged", SOURCE)
 
 
+def _written_rows(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    """Identified rows written once to the job's run folder and read back."""
+    folder = f"{new_run_folder(spark, job)}/rows"
+    _rows(spark, data_dir).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def _built(spark: SparkSession, data_dir: str, job: str) -> dict[str, DataFrame]:
-    return tables.build_all(_written_stage(spark, data_dir, job), SOURCE, THERAPEUTIC_AREA)
+    return tables.build_all(_written_rows(spark, data_dir, job), SOURCE, THERAPEUTIC_AREA)
 
 
 def event_roster(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -251,7 +264,7 @@ def incremental_profile_load(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = inputs.sheet_rows(spark, data_dir)
     for part_rows, run_time in ((raw.filter(F.col("landed_at") < F.lit(SPLIT_TIME)), SPLIT_TIME),
                                 (raw.filter(F.col("landed_at") >= F.lit(SPLIT_TIME)), RUN_TIME)):
-        batch = tables.hcp_profile(staging.stage(part_rows, SOURCE), SOURCE)
+        batch = tables.hcp_profile(staging.identified_rows(part_rows, SOURCE), SOURCE)
         out = upsert(store, "hcp_profile", batch, "transaction_id", run_time)
     return out
 
@@ -336,7 +349,7 @@ def restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 # Added views --------------------------------------------------------------------
 
 def specialty_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.specialty_headcount(tables.hcp_specialization(_staged(spark, data_dir), SOURCE))
+    return reports.specialty_headcount(tables.hcp_specialization(_rows(spark, data_dir), SOURCE))
 
 
 def sponsor_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,12 +82,12 @@ def distinct_sheet_rows(raw: DataFrame) -> DataFrame:
     return out.filter(~all_null()).select("row_id", *KEPT_COLUMNS, "copies")
 
 
-def _distinct_rows(raw: DataFrame, within=()) -> DataFrame:
+def _distinct_rows(raw: DataFrame) -> DataFrame:
     df = conform(missing_markers(raw))
-    return distinct_keep_least(df, [*KEPT_COLUMNS, *within], "row_id").filter(~all_null())
+    return distinct_keep_least(df, KEPT_COLUMNS, "row_id").filter(~all_null())
 
 
-def identify(rows: DataFrame, source: str, keep=()) -> DataFrame:
+def identify(rows: DataFrame, source: str) -> DataFrame:
     """Canonical year and dedup id, name parts, source and person identity
     for rows whose name holds text."""
     df = rows.withColumns({
@@ -97,17 +97,28 @@ def identify(rows: DataFrame, source: str, keep=()) -> DataFrame:
     df = df.withColumns(name_parts("hcp_full_name"))
     df = df.withColumns({"source": F.lit(source)})
     df = df.withColumn("source_id", recipes.source_id())
-    return df.select(*STAGED_COLUMNS, *keep)
+    return df.select(*STAGED_COLUMNS)
 
 
-def stage(raw: DataFrame, source: str = "cme", within=()) -> DataFrame:
-    """Staged rows: one per kept distinct sheet row that names a person.
+def stage(raw: DataFrame, source: str = "cme") -> DataFrame:
+    """Staged rows: one per kept distinct sheet row that names a person."""
+    rows = _distinct_rows(raw).filter(has_text("hcp_full_name"))
+    return identify(rows, source)
 
-    ``within`` names columns that scope copy removal: rows are copies only
-    when they are equal and share those columns (one file, say), and the
-    columns are kept in the output."""
-    rows = _distinct_rows(raw, within).filter(has_text("hcp_full_name"))
-    return identify(rows, source, within)
+
+def identified_rows(raw: DataFrame, source: str = "cme") -> DataFrame:
+    """Every named, non-blank raw row, identified as ``stage`` identifies
+    rows, but without copy removal.
+
+    The nine tables need no copy removal: each table keeps, per key, values
+    of the row with the least row_id, or a set of values. Every raw row has
+    a staged copy with identical values and a row_id no greater than its
+    own, so the least row_id per key and every set are the same over these
+    rows as over staged rows. Skipping the 19-column deduplication spares
+    the shuffle of whole rows (biographies included); each table then
+    shuffles only its own columns."""
+    rows = conform(missing_markers(raw)).filter(~all_null() & has_text("hcp_full_name"))
+    return identify(rows, source)
 
 
 def staging_rejects(raw: DataFrame) -> DataFrame:

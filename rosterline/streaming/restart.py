@@ -11,8 +11,8 @@ is loaded again, which changes nothing, since append-new skips stored keys.
 ``files_per_commit`` loads several consecutive files per Spark job (one
 append and one progress write per group) to cut job overhead when files
 are many and small; the result is the same for any group size, because
-within a group copy removal stays scoped to each file and each key still
-takes its row from the first file holding it.
+within a group each key still takes its row from the first file holding
+it (ordering rows by file rank, then row_id).
 """
 
 from __future__ import annotations
@@ -55,10 +55,10 @@ def _group_events(raw: DataFrame, files: list[str], source: str,
     its row from the first file of the group holding it, least row_id
     within that file."""
     rank = F.array_position(F.array(*[F.lit(f) for f in files]), F.col("source_file"))
-    rows = raw.filter(F.col("source_file").isin(*files)).withColumn("_rank", rank)
-    staged = staging.stage(rows, source, within=["_rank"])
-    staged = staged.withColumn("row_id", F.struct("_rank", "row_id"))
-    events = tables.cme_events(staged, therapeutic_area)
+    rows = raw.filter(F.col("source_file").isin(*files)).withColumn("row_id", F.struct(rank, "row_id"))
+    # Copy removal within a file never changes which row of the file comes
+    # first for a key, so identified rows stand in for per-file staging.
+    events = tables.cme_events(staging.identified_rows(rows, source), therapeutic_area)
     return typed_events(events, run_time).select(*STORED_EVENT_COLUMNS)
 
 
