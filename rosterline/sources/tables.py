@@ -18,10 +18,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has task
+    slots (a small file stored as one row group, say) over that many
+    partitions, so the per-row work after it (regular expressions, hashing,
+    map-side aggregation) runs in parallel. An input that already splits into
+    enough partitions is returned unchanged, so the extra shuffle only ever
+    moves small inputs."""
+    n = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= n:
+        return df
+    return df.repartition(n)
+
+
 def sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded roster rows: row_id, source_file, sheet_row, landed_at and the
     23 sheet columns as nullable strings."""
-    return read_table(spark, data_dir, "cme_sheet_rows")
+    return spread(read_table(spark, data_dir, "cme_sheet_rows"))
 
 
 def workbook_files(spark: SparkSession, data_dir: str) -> DataFrame:
