@@ -1,0 +1 @@
+"""Generic table operators: ordered deduplication and sorted distinct lists."""

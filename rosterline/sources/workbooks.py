@@ -94,15 +94,32 @@ def read_landing_folder(spark: SparkSession, folder: str, glob: str = "*") -> Da
                      F.col("length").alias("size_bytes"), "content")
 
 
+# Bytes of workbook content one decoding task should hold at most.
+TARGET_TASK_BYTES = 64 * 1024 * 1024
+
+
+def decode_partitions(files: DataFrame, target_bytes: int = TARGET_TASK_BYTES) -> int:
+    """Number of decoding tasks: enough that each holds about
+    ``target_bytes`` of content (a Python worker holds its files' bytes while
+    it decodes them), at least the cluster's parallelism, at most one task
+    per file. Only the file count and byte total reach the driver."""
+    size = F.col("size_bytes") if "size_bytes" in files.columns else F.length("content")
+    n_files, total = files.agg(F.count(F.lit(1)), F.coalesce(F.sum(size), F.lit(0))).first()
+    parallelism = files.sparkSession.sparkContext.defaultParallelism
+    by_size = -(-int(total) // target_bytes)
+    return max(1, min(int(n_files), max(parallelism, by_size)))
+
+
 def decode_workbooks(files: DataFrame, partitions: int | None = None) -> DataFrame:
     """Decoded records of every file (see module doc); ``landed_at`` is
-    carried as a timestamp. Files are spread over ``partitions`` tasks
-    (default: the session's shuffle partitions) by a hash of their path."""
-    spark = files.sparkSession
+    carried as a timestamp. Files are spread over ``partitions`` tasks by a
+    hash of their path; by default the count follows the total content size
+    (``decode_partitions``), so no task holds much more than
+    ``TARGET_TASK_BYTES`` of workbooks."""
     # Ship the decoder with the task, so executors need not have this
     # package installed.
     cloudpickle.register_pickle_by_value(rosterline)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or decode_partitions(files)
     src = files.select("path", F.unix_micros("landed_at").alias("landed_us"), "content")
     src = src.repartition(n, F.xxhash64("path"))
     decoded = src.mapInPandas(_decode_batches, DECODED_SCHEMA)

@@ -1,0 +1 @@
+"""Continuous activity ingest and the restartable file-by-file load."""
