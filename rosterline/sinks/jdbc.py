@@ -19,6 +19,12 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from rosterline.schema import TABLE_COLUMNS, TABLE_KEYS
+
+# Columns stored as varchar(255) in the activity table; all other texts are
+# text, the year a date and the audit columns timestamps with time zone.
+_VARCHAR_255 = {"cme_events": {"transaction_id", "therapeutic_area", "sponsor"}}
+
 
 def _quote(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
@@ -42,6 +48,25 @@ def insert_new_statement(target: str, staging: str, columns: Sequence[str], key:
             f"ON CONFLICT ({', '.join(_quote(k) for k in key)}) DO NOTHING")
 
 
+def table_ddl(name: str) -> str:
+    """CREATE TABLE statement of one of the nine tables, keyed on its key,
+    with audit columns that default to the load time."""
+    cols = []
+    for c in TABLE_COLUMNS[name]:
+        if name == "cme_events" and c == "year":
+            kind = "date"
+        elif c in _VARCHAR_255.get(name, ()):
+            kind = "varchar(255)"
+        else:
+            kind = "text"
+        null = " NOT NULL" if c == TABLE_KEYS[name] else ""
+        cols.append(f"{_quote(c)} {kind}{null}")
+    cols += ['"created_at" timestamptz NOT NULL DEFAULT now()',
+             '"updated_at" timestamptz NOT NULL DEFAULT now()',
+             f"PRIMARY KEY ({_quote(TABLE_KEYS[name])})"]
+    return f"CREATE TABLE IF NOT EXISTS {name} (" + ", ".join(cols) + ")"
+
+
 def _execute(spark, url: str, properties: Mapping[str, str], statements: Sequence[str]) -> None:
     """Run statements in one transaction on the driver's JDBC connection."""
     jvm = spark.sparkContext._jvm
@@ -67,10 +92,14 @@ def _execute(spark, url: str, properties: Mapping[str, str], statements: Sequenc
 
 def keyed_load(batch: DataFrame, url: str, target: str, key: Sequence[str],
                properties: Mapping[str, str], append_only: bool = False,
-               num_partitions: int = 8, batch_size: int = 10_000) -> None:
+               num_partitions: int = 8, batch_size: int = 10_000,
+               create_target: bool = False) -> None:
     """Write ``batch`` to ``<target>_staging`` with Spark's JDBC writer, then
-    merge it into ``target`` by ``key`` and drop the staging table."""
+    merge it into ``target`` by ``key`` and drop the staging table. With
+    ``create_target``, one of the nine tables is first created if absent."""
     staging = f"{target}_staging"
+    if create_target:
+        _execute(batch.sparkSession, url, properties, [table_ddl(target)])
     (batch.repartition(num_partitions).write.mode("overwrite")
      .option("batchsize", batch_size).option("truncate", "true")
      .jdbc(url, staging, properties=dict(properties)))

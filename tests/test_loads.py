@@ -114,3 +114,12 @@ def test_jdbc_merge_statement():
                     '"source_id" FROM hcp_profile_staging ON CONFLICT ("transaction_id") DO UPDATE SET '
                     '"source_id" = EXCLUDED."source_id", "updated_at" = now()')
     assert insert_new_statement("e", "s", ["k"], ["k"]).endswith('ON CONFLICT ("k") DO NOTHING')
+
+
+def test_jdbc_table_ddl():
+    from rosterline.sinks.jdbc import table_ddl
+    ddl = table_ddl("cme_events")
+    assert ddl.startswith('CREATE TABLE IF NOT EXISTS cme_events ("cme_name" text, ')
+    assert '"year" date' in ddl and '"sponsor" varchar(255)' in ddl
+    assert '"transaction_id" varchar(255) NOT NULL' in ddl and ddl.endswith('PRIMARY KEY ("transaction_id"))')
+    assert 'PRIMARY KEY ("affiliation_id")' in table_ddl("affiliation_master")
