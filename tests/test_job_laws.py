@@ -81,3 +81,30 @@ def test_workbook_full_load_matches_staging_of_scanned_rows(spark, data_root):
     # A workbook delivered twice under two paths adds no keys.
     once = raw.filter(~F.col("source_file").contains(" (1)"))
     assert keys(tables.cme_events(staging.stage(once))) == keys(built["cme_events"])
+
+
+def test_two_runs_store_the_keys_of_one_run_and_reloading_changes_nothing(spark, data_root, tmp_folder):
+    from rosterline.plans import pipeline
+    from rosterline.schema import TABLE_KEYS
+    from rosterline.sinks.store import TableStore
+    d = f"{data_root}/odd"
+    raw = inputs.sheet_rows(spark, d)
+    base = inputs.event_store(spark, d)
+    store = TableStore(spark, f"{tmp_folder}/store")
+    pipeline.full_load(spark, raw.filter(F.col("landed_at") < F.lit(SPLIT)), store, f"{tmp_folder}/r1",
+                       SPLIT, stored_events=base)
+    pipeline.full_load(spark, raw.filter(F.col("landed_at") >= F.lit(SPLIT)), store, f"{tmp_folder}/r2",
+                       jobs.RUN_TIME)
+    built = tables.build_all(staging.stage(raw))
+    for name, df in built.items():
+        stored = keys(store.read(name), TABLE_KEYS[name])
+        if name == "cme_events":
+            assert stored == keys(base) | keys(df)
+        else:
+            assert stored == keys(df, TABLE_KEYS[name]), name
+    before = {n: sorted(map(tuple, store.read(n).drop("updated_at").collect()), key=repr) for n in built}
+    pipeline.full_load(spark, raw.filter(F.col("landed_at") >= F.lit(SPLIT)), store, f"{tmp_folder}/r3",
+                       jobs.RUN_TIME)
+    for n in built:
+        after = sorted(map(tuple, store.read(n).drop("updated_at").collect()), key=repr)
+        assert after == before[n], n
