@@ -40,8 +40,8 @@ def appended(stored: DataFrame | None, batch: DataFrame, key: str) -> DataFrame:
     """Stored rows unchanged plus batch rows whose key is not stored."""
     if stored is None:
         return batch
-    new = batch.join(stored.select(key), key, "left_anti")
-    return stored.unionByName(new.select(*stored.columns))
+    new = batch.join(stored.select(key), key, "left_anti").select(*stored.columns)
+    return stored.unionByName(new)
 
 
 def upserted(stored: DataFrame | None, batch: DataFrame, key: str,
@@ -61,7 +61,7 @@ def upserted(stored: DataFrame | None, batch: DataFrame, key: str,
                          t.alias("updated_at")))
     if stored is None:
         return batch
-    kept = stored.join(batch.select(key), key, "left_anti")
+    kept = stored.join(batch.select(key), key, "left_anti").select(*stored.columns)
     return kept.unionByName(batch.select(*stored.columns))
 
 

@@ -123,3 +123,11 @@ def test_jdbc_table_ddl():
     assert '"year" date' in ddl and '"sponsor" varchar(255)' in ddl
     assert '"transaction_id" varchar(255) NOT NULL' in ddl and ddl.endswith('PRIMARY KEY ("transaction_id"))')
     assert 'PRIMARY KEY ("affiliation_id")' in table_ddl("affiliation_master")
+
+
+def test_upsert_keeps_the_stored_column_order(spark, tmp_folder):
+    store = TableStore(spark, tmp_folder)
+    schema = "v string, k string"
+    upsert(store, "t", spark.createDataFrame([("a", "1")], schema), "k", T0)
+    out = upsert(store, "t", spark.createDataFrame([("b", "2")], schema), "k", T1)
+    assert out.columns == ["v", "k", "created_at", "updated_at"]
