@@ -1,6 +1,10 @@
 """Column expressions against the Python string semantics they mirror."""
 
+import re
+
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from rosterline.functions import (
@@ -82,3 +86,34 @@ def test_markers_are_exact(spark):
         assert one(spark, null_marker(F.col("v")), marker) is None
     for kept in ["none", " N/A", "TBD", "  "]:
         assert one(spark, null_marker(F.col("v")), kept) == kept
+
+
+ALPHABET = "aBz09 .-'\t\n\r\x0b\x0c\xa0 　 \x1c\x1f\x85ÉéßİΣς明Kx"
+
+
+def python_parts(name):
+    tokens = name.strip().split()
+
+    def clean(t):
+        return None if t is None else re.sub(r"[^A-Za-z0-9\s]", "", t.lower().strip())
+
+    return (clean(tokens[0]), clean(tokens[1] if len(tokens) > 2 else None), clean(tokens[-1]))
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.text(alphabet=ALPHABET, max_size=14), min_size=40, max_size=40))
+def test_expressions_follow_python_string_semantics(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "v string")
+    parts = name_parts(F.col("v"))
+    rows = df.select(
+        "v", strip(F.col("v")).alias("s"), fold(F.col("v")).alias("f"), has_text(F.col("v")).alias("h"),
+        clean_name_part(F.col("v")).alias("c"),
+        *[F.when(has_text(F.col("v")), c).alias(k) for k, c in parts.items()]).collect()
+    for r in rows:
+        v = r.v
+        assert r.s == v.strip(), repr(v)
+        assert r.f == v.lower().strip(), repr(v)
+        assert r.h == (v.strip() != ""), repr(v)
+        assert r.c == re.sub(r"[^A-Za-z0-9\s]", "", v.lower().strip()), repr(v)
+        if v.strip():
+            assert (r.hcp_first_name, r.hcp_middle_name, r.hcp_last_name) == python_parts(v), repr(v)
