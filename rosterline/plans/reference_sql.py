@@ -479,6 +479,25 @@ SPONSOR_SUMMARY = (
     "ON e2.transaction_id = m.member_of WHERE e2.sponsor IS NOT DISTINCT FROM e.sponsor) AS people "
     "FROM ev e GROUP BY e.sponsor")
 
+_SPLIT = "TIMESTAMPTZ '2024-01-01 00:00:00+00'"
+_PROFILE_COLUMNS = "source_id, source, hcp_first_name, hcp_middle_name, hcp_last_name, source_url, transaction_id"
+
+
+def _profile_of(condition: str) -> str:
+    """hcp_profile built from the rows landed under ``condition`` only."""
+    prefix = _PREFIX.replace("FROM cme_sheet_rows)", f"FROM cme_sheet_rows WHERE {condition})", 1)
+    return f"{prefix}, {_T_PROFILE} SELECT * FROM hcp_profile"
+
+
+# Run 1 stores the profiles of rows landed before the split at the split
+# time; run 2 upserts those landed from the split on at the run time.
+INCREMENTAL_PROFILE_LOAD = (
+    f"WITH r1 AS ({_profile_of('landed_at < ' + _SPLIT)}), r2 AS ({_profile_of('landed_at >= ' + _SPLIT)}) "
+    f"SELECT {_PROFILE_COLUMNS}, CASE WHEN transaction_id IN (SELECT transaction_id FROM r1) THEN {_SPLIT} "
+    f"ELSE {_RUN_TIME} END AS created_at, {_RUN_TIME} AS updated_at FROM r2 "
+    f"UNION ALL SELECT {_PROFILE_COLUMNS}, {_SPLIT}, {_SPLIT} FROM r1 "
+    "WHERE transaction_id NOT IN (SELECT transaction_id FROM r2)")
+
 # Job name -> reference statement.
 REFERENCE_SQL = {
     "missing_markers": MISSING_MARKERS,
@@ -527,4 +546,5 @@ REFERENCE_SQL = {
     "restart_after_stop": RESTART_AFTER_STOP,
     "specialty_headcount": SPECIALTY_HEADCOUNT,
     "sponsor_summary": SPONSOR_SUMMARY,
+    "incremental_profile_load": INCREMENTAL_PROFILE_LOAD,
 }
