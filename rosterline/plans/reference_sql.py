@@ -498,6 +498,20 @@ INCREMENTAL_PROFILE_LOAD = (
     f"UNION ALL SELECT {_PROFILE_COLUMNS}, {_SPLIT}, {_SPLIT} FROM r1 "
     "WHERE transaction_id NOT IN (SELECT transaction_id FROM r2)")
 
+_NINE = [(n, t, k) for n, t, k, _ in _COUNTS[2:]]
+
+# The nightly load reports each table as built; every load succeeds.
+CME_FULL_LOAD = f"{_ALL_TABLES} " + " UNION ALL ".join(
+    f"SELECT '{n}' AS table_name, count(*) AS rows, count(DISTINCT {k}) AS keys, 'success' AS status FROM {t}"
+    for n, t, k in _NINE)
+
+# After two runs split by landing time the stored tables hold the keys of one
+# run over all rows; the activity table also keeps every stored activity.
+INCREMENTAL_FULL_LOAD = f"{_ALL_TABLES} " + " UNION ALL ".join(
+    ("SELECT 'cme_events' AS table_name, count(*) AS rows FROM (SELECT transaction_id FROM cme_event_store "
+     "UNION SELECT transaction_id FROM cme_events)") if n == "cme_events" else
+    f"SELECT '{n}', count(DISTINCT {k}) FROM {t}" for n, t, k in _NINE)
+
 # Job name -> reference statement.
 REFERENCE_SQL = {
     "missing_markers": MISSING_MARKERS,
@@ -547,4 +561,6 @@ REFERENCE_SQL = {
     "specialty_headcount": SPECIALTY_HEADCOUNT,
     "sponsor_summary": SPONSOR_SUMMARY,
     "incremental_profile_load": INCREMENTAL_PROFILE_LOAD,
+    "cme_full_load": CME_FULL_LOAD,
+    "incremental_full_load": INCREMENTAL_FULL_LOAD,
 }
