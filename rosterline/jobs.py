@@ -355,3 +355,8 @@ def specialty_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
 def sponsor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _built(spark, data_dir, "sponsor_summary")
     return reports.sponsor_summary(t["cme_events"], t["hcp_membership"])
+
+
+def hcp_activity_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.hcp_activity_timeline(
+        tables.hcp_membership(_rows(spark, data_dir), SOURCE, THERAPEUTIC_AREA))

@@ -512,6 +512,10 @@ INCREMENTAL_FULL_LOAD = f"{_ALL_TABLES} " + " UNION ALL ".join(
      "UNION SELECT transaction_id FROM cme_events)") if n == "cme_events" else
     f"SELECT '{n}', count(DISTINCT {k}) FROM {t}" for n, t, k in _NINE)
 
+HCP_ACTIVITY_TIMELINE = (
+    f"{_PREFIX}, {_T_MEMBERSHIP} SELECT source_id, year, count(DISTINCT member_of) AS activities, "
+    f"{_sorted_set('designation')} AS roles FROM hcp_membership GROUP BY source_id, year")
+
 # Job name -> reference statement.
 REFERENCE_SQL = {
     "missing_markers": MISSING_MARKERS,
@@ -563,4 +567,5 @@ REFERENCE_SQL = {
     "incremental_profile_load": INCREMENTAL_PROFILE_LOAD,
     "cme_full_load": CME_FULL_LOAD,
     "incremental_full_load": INCREMENTAL_FULL_LOAD,
+    "hcp_activity_timeline": HCP_ACTIVITY_TIMELINE,
 }

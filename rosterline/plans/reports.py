@@ -282,3 +282,11 @@ def sponsor_summary(events: DataFrame, memberships: DataFrame) -> DataFrame:
     return out.select(per_event["sponsor"], "activities", "first_year", "last_year",
                       F.coalesce("memberships", F.lit(0)).cast("bigint").alias("memberships"),
                       F.coalesce("people", F.lit(0)).cast("bigint").alias("people"))
+
+
+def hcp_activity_timeline(memberships: DataFrame) -> DataFrame:
+    """Per person and activity year (null when the sheets gave none): the
+    number of distinct activities served and the sorted distinct roles."""
+    return memberships.groupBy("source_id", "year").agg(
+        F.count_distinct("member_of").alias("activities"),
+        sorted_distinct("designation").alias("roles"))
