@@ -131,3 +131,11 @@ def test_upsert_keeps_the_stored_column_order(spark, tmp_folder):
     upsert(store, "t", spark.createDataFrame([("a", "1")], schema), "k", T0)
     out = upsert(store, "t", spark.createDataFrame([("b", "2")], schema), "k", T1)
     assert out.columns == ["v", "k", "created_at", "updated_at"]
+
+
+def test_run_folders_live_under_the_configured_checkpoint_folder(spark):
+    from rosterline.session import checkpoint_root, new_run_folder
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir")
+    assert checkpoint_root(spark) == configured.rstrip("/")
+    first, second = new_run_folder(spark, "job"), new_run_folder(spark, "job")
+    assert first.startswith(configured.rstrip("/") + "/") and first != second
