@@ -7,7 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ..sources.tables import read_table
-from . import language_id, mixing, perspectives, quality_rules, sharding, token_counts
+from . import (decontamination, language_id, mixing, near_duplicates, perspectives, quality_rules,
+               sharding, token_counts)
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate class of every document."""
+    return near_duplicates.near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item found in a document, with its place and edits."""
+    return decontamination.benchmark_leaks(read_table(spark, data_dir, "documents"),
+                                           read_table(spark, data_dir, "benchmark"))
 
 
 def dialogue_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
