@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ..sources.tables import read_table
-from . import (decontamination, language_id, mixing, near_duplicates, perspectives, quality_rules,
-               sharding, token_counts)
+from . import (decontamination, language_id, language_model, mixing, near_duplicates, perspectives,
+               quality_rules, repeated_text, sharding, token_counts)
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +34,11 @@ def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_path: st
     return token_counts.token_counts(read_table(spark, data_dir, "documents"), path)
 
 
+def repeated_text_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the passages of earlier ones."""
+    return repeated_text.remove_repeats(read_table(spark, data_dir, "documents")).drop("kept")
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality verdict on every document with the counts behind it."""
     return quality_rules.judge(read_table(spark, data_dir, "documents"))
@@ -52,3 +57,8 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of every document."""
     return language_id.language_predictions(read_table(spark, data_dir, "documents"))
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document by word counts and by the recurrent model."""
+    return language_model.score_documents(read_table(spark, data_dir, "documents"))
