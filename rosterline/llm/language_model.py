@@ -58,6 +58,20 @@ def _count_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield rows()
 
 
+class _Lookup(dict):
+    """A dict that gives ``other`` for what it lacks, and does not keep it."""
+
+    def __init__(self, items, other):
+        super().__init__(items)
+        self.other = other
+
+    def __missing__(self, key):
+        return self.other
+
+    def __reduce__(self):
+        return _Lookup, (dict(self), self.other)
+
+
 class Vocabulary:
     """Frequent words with their counts, and the symbols of the short list."""
 
@@ -68,14 +82,16 @@ class Vocabulary:
         rest = n_tokens - closes - sum(n for _, n in listed)
         self.symbol_counts = np.zeros(CLASSES * PER_CLASS)
         self.symbol_counts[:2 + len(listed)] = [closes, rest, *(n for _, n in listed)]
-        self.symbols = {w: i + 2 for i, (w, _) in enumerate(listed)}
+        self.symbols = _Lookup({w: i + 2 for i, (w, _) in enumerate(listed)}, OTHER)
         self.n_tokens, self.n_words = n_tokens, n_words
         # One more kind of word than was seen takes the unseen ones.
         self.others = math.log10(rest + n_words - len(listed) - (closes > 0) + 1)
 
     def encode(self, words: list[bytes]) -> np.ndarray:
-        get = self.symbols.get
-        return np.array([*(get(w, OTHER) for w in words), network.END], np.int16)
+        codes = np.empty(len(words) + 1, np.int16)
+        codes[:-1] = np.fromiter(map(self.symbols.__getitem__, words), np.int16, len(words))
+        codes[-1] = network.END
+        return codes
 
 
 def _learner(shared, block: int = 4_000_000):
@@ -111,21 +127,21 @@ def learn(training: DataFrame, vocabulary: Vocabulary) -> network.Parameters:
 def _score_rows(shared):
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         vocabulary, p = shared.value
-        counts, symbols = vocabulary.counts, vocabulary.symbols
-        log_of = {w: math.log10(n + 1) for w, n in counts.items()}
-        close = log_of.get(CLOSE, 0.0)
+        closes = CLOSE in vocabulary.counts
+        log_of = _Lookup({w: math.log10(n + 1) for w, n in vocabulary.counts.items()}, 0.0)
+        # By symbol; what a symbol stands for alone is no part of the others.
+        listed = np.array([0.0, 0.0, *(log_of[w] for w in vocabulary.symbols)])
         for batch in batches:
             for i in range(0, len(batch), 2000):
                 part, out, documents = batch.iloc[i:i + 2000], [], []
                 for text in part["text"]:
                     words = tokens(text)
-                    known = [w for w in words if w in log_of]
-                    others = [log_of[w] for w in known if w not in symbols]
                     codes = vocabulary.encode(words)
                     documents.append(codes)
+                    known = math.fsum(map(log_of.__getitem__, words))
                     out.append((zlib.crc32((text or "").encode("utf-8")), len(words) + 1,
-                                len(known) + (CLOSE in counts), math.fsum(map(log_of.__getitem__, known)) + close,
-                                math.fsum(others) - int((codes == OTHER).sum()) * vocabulary.others))
+                                sum(map(log_of.__contains__, words)) + closes, known + log_of[CLOSE],
+                                known - listed[codes].sum() - int((codes == OTHER).sum()) * vocabulary.others))
                 frame = pd.DataFrame(out, columns=["crc", "n_tokens", "n_frequent", "base", "others"])
                 frame.insert(0, "doc_id", part["doc_id"].to_numpy())
                 frame["network"] = network.log_likelihoods(p, documents) / math.log(10)
