@@ -46,7 +46,7 @@ def source_targets(sizes: DataFrame, weights=(1, 2, 3), max_epochs: int = 3) ->
 
 
 def mix(docs: DataFrame, weights=(1, 2, 3), max_epochs: int = 3, seed: int = 0,
-        keep: tuple[str, ...] | None = None, rows_per_segment: int = 100_000) -> DataFrame:
+        keep: tuple[str, ...] | None = None, rows_per_segment: int = 10_000) -> DataFrame:
     """All rows of ``docs`` (``doc_id``, ``text``, ``source`` and any others,
     or only the columns of ``keep``) plus ``size``, ``source_size``, ``target``
     and ``taken``: how many of the document's words the mix takes, repeats
