@@ -107,11 +107,9 @@ def _sign(batches: Iterator[pd.DataFrame], together: int = 64) -> Iterator[pd.Da
             yield pd.DataFrame({"id": part["id"], "bands": list(bands.view(np.int64)), "bits": list(bits)})
 
 
-def _alike(x: Column, y: Column) -> Column:
-    differing = F.bit_count(x[0].bitwiseXOR(y[0]))
-    for i in range(1, COORDINATES // 64):
-        differing = differing + F.bit_count(x[i].bitwiseXOR(y[i]))
-    return differing <= MOST_DIFFERING_BITS
+def _differing(x: Column, y: Column) -> Column:
+    return sum((F.bit_count(x[i].bitwiseXOR(y[i])) for i in range(1, COORDINATES // 64)),
+               F.bit_count(x[0].bitwiseXOR(y[0])))
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
@@ -151,14 +149,14 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFram
     met = materialize(members.join(shared.select("bucket", "hub"), "bucket"), "buckets")
     bits = signed.select("id", "bits")
 
-    def near(pairs: DataFrame) -> DataFrame:
-        return (pairs.join(bits.select(F.col("id").alias("a"), F.col("bits").alias("_x")), "a")
-                .join(bits.select(F.col("id").alias("b"), F.col("bits").alias("_y")), "b")
-                .where(_alike(F.col("_x"), F.col("_y"))).select("a", "b"))
-
-    # First each text with the first text of its buckets that looks like it.
-    firsts = near(met.where("hub < id").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct())
-    firsts = materialize(firsts.groupBy("b").agg(F.min("a").alias("a")), "firsts")
+    # First each text with the most similar of its buckets' first texts.
+    hubs = met.where("hub < id").select("id", "hub").distinct()
+    differing = _differing(F.col("_x"), F.col("_y"))
+    firsts = (hubs.join(bits.select("id", F.col("bits").alias("_x")), "id")
+              .join(bits.select(F.col("id").alias("hub"), F.col("bits").alias("_y")), "hub")
+              .where(differing <= MOST_DIFFERING_BITS)
+              .groupBy("id").agg(F.min(F.struct(differing.alias("d"), "hub"))["hub"].alias("a")))
+    firsts = materialize(firsts.select("a", F.col("id").alias("b")), "firsts")
     links = materialize(_confirmed(firsts, nodes, similarity), "links")
     classes = connected_components(links)
 
@@ -175,7 +173,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFram
     outside = labelled.where("class <> hub_class").select(
         "bucket", F.col("id").alias("_a"), F.col("class").alias("_class"), F.col("bits").alias("_bits"))
     across = (outside.join(labelled.select("bucket", "id", "class", "bits"), "bucket")
-              .where((F.col("class") != F.col("_class")) & _alike(F.col("bits"), F.col("_bits")))
+              .where((F.col("class") != F.col("_class"))
+                     & (_differing(F.col("bits"), F.col("_bits")) <= MOST_DIFFERING_BITS))
               .select(F.least("_a", "id").alias("a"), F.greatest("_a", "id").alias("b")).distinct())
     more = _confirmed(materialize(across, "across"), nodes, similarity)
     classes = connected_components(links.select("a", "b").union(more))
