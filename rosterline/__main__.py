@@ -13,6 +13,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import sys
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 
@@ -30,14 +31,22 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", choices=job_names())
     parser.add_argument("data_dir", help="folder holding <table>.parquet inputs")
     parser.add_argument("--out", help="write the result here as Parquet instead of printing it")
+    parser.add_argument("--store", dest="store_dir", help="folder of stored tables that this run continues")
+    parser.add_argument("--source", help="source name that goes into the keys")
+    parser.add_argument("--area", dest="therapeutic_area", help="therapeutic area of the activities")
+    parser.add_argument("--run-time", type=datetime.fromisoformat, help="time to stamp on stored rows")
     parser.add_argument("--rows", type=int, default=20, help="rows to print without --out")
     args = parser.parse_args(argv)
+    job = getattr(jobs, args.job)
+    given = {k: v for k in ("store_dir", "source", "therapeutic_area", "run_time") if (v := getattr(args, k)) is not None}
+    if unknown := sorted(given.keys() - inspect.signature(job).parameters.keys()):
+        parser.error(f"{args.job} takes no {', '.join(unknown)}")
 
     builder = SparkSession.builder.appName(f"rosterline {args.job}")
     for k, v in RECOMMENDED_CONF.items():
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
-    result = getattr(jobs, args.job)(spark, args.data_dir)
+    result = job(spark, args.data_dir, **given)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

@@ -240,9 +240,11 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.constraint_violations(typed_event_table(spark, data_dir))
 
 
-def _store(spark: SparkSession, job: str) -> tuple[TableStore, str]:
+def _store(spark: SparkSession, job: str, store_dir: str | None = None) -> tuple[TableStore, str]:
+    """The stored tables and a folder for this run's own files. With
+    ``store_dir`` a run continues what earlier runs stored there."""
     folder = new_run_folder(spark, job)
-    return TableStore(spark, f"{folder}/store"), folder
+    return TableStore(spark, store_dir or f"{folder}/store"), folder
 
 
 def event_append_new(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -269,11 +271,13 @@ def incremental_profile_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def cme_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    store, folder = _store(spark, "cme_full_load")
-    return pipeline.full_load(spark, inputs.sheet_rows(spark, data_dir), store, folder, RUN_TIME,
+def cme_full_load(spark: SparkSession, data_dir: str, store_dir: str | None = None, source: str = SOURCE,
+                  therapeutic_area: str = THERAPEUTIC_AREA, run_time: datetime = RUN_TIME) -> DataFrame:
+    """The whole load; ``store_dir`` keeps the nine tables for the next run."""
+    store, folder = _store(spark, "cme_full_load", store_dir)
+    return pipeline.full_load(spark, inputs.sheet_rows(spark, data_dir), store, folder, run_time,
                               stored_events=inputs.event_store(spark, data_dir),
-                              source=SOURCE, therapeutic_area=THERAPEUTIC_AREA)
+                              source=source, therapeutic_area=therapeutic_area)
 
 
 def incremental_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -321,13 +325,15 @@ def workbook_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Streaming and restartable loads ------------------------------------------------
 
-def streaming_event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    store, folder = _store(spark, "streaming_event_ingest")
+def streaming_event_ingest(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """With ``store_dir`` the stream's progress is kept beside the tables, and a
+    later call goes on from there."""
+    store, folder = _store(spark, "streaming_event_ingest", store_dir)
     schema = inputs.sheet_rows(spark, data_dir).schema
-    stream = event_ingest.sheet_row_stream(spark, data_dir, schema, glob="cme_sheet_rows.parquet")
+    stream = event_ingest.sheet_row_stream(spark, inputs.table_path(data_dir, "cme_sheet_rows"), schema)
     ingest = event_ingest.EventIngest(spark, store, inputs.event_store(spark, data_dir),
                                       THERAPEUTIC_AREA)
-    event_ingest.run_ingest(spark, stream, ingest, f"{folder}/checkpoint")
+    event_ingest.run_ingest(spark, stream, ingest, f"{store_dir or folder}/checkpoint")
     return ingest.result()
 
 

@@ -194,8 +194,8 @@ def late_file_report(raw: DataFrame) -> DataFrame:
     files = raw.groupBy("source_file").agg(
         F.min("landed_at").alias("landed_at"),
         F.count_distinct("row_id").alias("rows"))
-    m = F.regexp_extract("source_file", r"(?:^|/)cme/([0-9]{4})/([0-9]{2})/", 1)
-    mm = F.regexp_extract("source_file", r"(?:^|/)cme/([0-9]{4})/([0-9]{2})/", 2)
+    m = F.regexp_extract("source_file", r"(?:^|/)cme/([0-9]{4})/(0[1-9]|1[0-2])/", 1)
+    mm = F.regexp_extract("source_file", r"(?:^|/)cme/([0-9]{4})/(0[1-9]|1[0-2])/", 2)
     files = files.withColumn("folder_month",
                              F.when(m != "", F.make_date(m.cast("int"), mm.cast("int"), F.lit(1))))
     next_month = F.add_months("folder_month", 1)

@@ -26,13 +26,19 @@ from rosterline.schema import TABLE_COLUMNS, TABLE_KEYS
 _VARCHAR_255 = {"cme_events": {"transaction_id", "therapeutic_area", "sponsor"}}
 
 
+AUDIT_COLUMNS = ("created_at", "updated_at")
+
+
 def _quote(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 
 
 def merge_statement(target: str, staging: str, columns: Sequence[str], key: Sequence[str],
                     touch_on_update: Sequence[str] = ("updated_at",)) -> str:
-    """The upsert statement merging ``staging`` into ``target``."""
+    """The upsert statement merging ``staging`` into ``target``. Audit columns
+    of the batch are left to the database: a new row takes its defaults, a stored
+    one keeps its creation time."""
+    columns = [c for c in columns if c not in AUDIT_COLUMNS]
     cols = ", ".join(_quote(c) for c in columns)
     updates = [f"{_quote(c)} = EXCLUDED.{_quote(c)}" for c in columns if c not in key]
     updates += [f"{_quote(c)} = now()" for c in touch_on_update]

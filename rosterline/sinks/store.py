@@ -1,8 +1,10 @@
 """A folder of versioned Parquet tables.
 
 Each write of a table goes to a new version folder ``<root>/<table>/v<N>``.
-A version counts once Spark's job commit has written its ``_SUCCESS``
-marker, and readers take the newest committed version. So a load never
+A version counts once the store has written its own marker, ``_COMMITTED``,
+after Spark's job has ended well, so it does not matter whether the cluster
+writes ``_SUCCESS`` files. The marker may carry a note, which is therefore
+committed together with the rows. Readers take the newest committed version. So a load never
 overwrites the version it reads from, a failed or stopped write leaves the
 previous version current, and a rerun simply writes the next version.
 Folders are listed through the Hadoop file system API, so the root may be
@@ -16,6 +18,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 _VERSION = re.compile(r"^v(\d{8})$")
+_MARKER = "_COMMITTED"
 
 
 class TableStore:
@@ -39,22 +42,34 @@ class TableStore:
             return []
         return [s.getPath().getName() for s in fs.listStatus(p)]
 
-    def touch(self, path: str) -> None:
-        """Create an empty marker file (overwriting one that exists)."""
-        fs, p = self._fs_path(path)
-        fs.create(p, True).close()
+    def _commit(self, version_path: str, note: str) -> None:
+        fs, p = self._fs_path(f"{version_path}/{_MARKER}")
+        out = fs.create(p, True)
+        out.write(bytearray(note.encode("utf-8")))
+        out.close()
 
     # Versions ------------------------------------------------------------
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def versions(self, name: str) -> list[int]:
-        """Committed versions of a table, oldest first."""
-        out = []
+        """Committed versions of a table, oldest first.
+
+        A write that failed leaves no data files and is passed over. Data files
+        without any marker mean that stored rows would silently vanish, so that
+        is an error when no version is committed."""
+        out, unmarked = [], []
         for entry in self.list_names(self.table_dir(name)):
             m = _VERSION.match(entry)
-            if m and self.exists(f"{self.table_dir(name)}/{entry}/_SUCCESS"):
-                out.append(int(m.group(1)))
+            if m:
+                files = self.list_names(f"{self.table_dir(name)}/{entry}")
+                if _MARKER in files:
+                    out.append(int(m.group(1)))
+                elif any(not f.startswith(("_", ".")) for f in files):
+                    unmarked.append(entry)
+        if unmarked and not out:
+            raise RuntimeError(f"{self.table_dir(name)} holds rows but no committed version: {sorted(unmarked)}. "
+                               f"Add an empty {_MARKER} file to a complete version, or move the folder away")
         return sorted(out)
 
     def _version_path(self, name: str, version: int) -> str:
@@ -73,10 +88,23 @@ class TableStore:
         path = self.current_path(name)
         return self.spark.read.parquet(path) if path else None
 
-    def write(self, name: str, df: DataFrame) -> DataFrame:
+    def note(self, name: str) -> str:
+        """The note committed with the current version; empty without one."""
+        path = self.current_path(name)
+        if not path:
+            return ""
+        fs, p = self._fs_path(f"{path}/{_MARKER}")
+        stream = fs.open(p)
+        try:
+            return self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
+    def write(self, name: str, df: DataFrame, note: str = "") -> DataFrame:
         """Write ``df`` as the next version and return it read back."""
         existing = [int(m.group(1)) for m in
                     (_VERSION.match(e) for e in self.list_names(self.table_dir(name))) if m]
         path = self._version_path(name, (max(existing) if existing else 0) + 1)
         df.write.mode("error").parquet(path)
+        self._commit(path, note)
         return self.spark.read.parquet(path)

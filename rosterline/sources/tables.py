@@ -18,23 +18,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has task
-    slots (a small file stored as one row group, say) over that many
-    partitions, so the per-row work after it (regular expressions, hashing,
-    map-side aggregation) runs in parallel. An input that already splits into
-    enough partitions is returned unchanged, so the extra shuffle only ever
-    moves small inputs."""
-    n = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= n:
-        return df
-    return df.repartition(n)
+MIN_PARTITIONS = "rosterline.min.input.partitions"
+
+
+def spread(df: DataFrame, min_partitions: int) -> DataFrame:
+    """Shuffle a scan that yields fewer than ``min_partitions`` partitions (a
+    file stored as one row group, say), so that the per-row work after it runs
+    in parallel. Every row moves, so this is for small inputs."""
+    return df if df.rdd.getNumPartitions() >= min_partitions else df.repartition(min_partitions)
 
 
 def sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded roster rows: row_id, source_file, sheet_row, landed_at and the
-    23 sheet columns as nullable strings."""
-    return spread(read_table(spark, data_dir, "cme_sheet_rows"))
+    23 sheet columns as nullable strings. The session setting
+    ``rosterline.min.input.partitions`` asks for a shuffle of inputs that split
+    into fewer; without it the scan stays as it is."""
+    rows = read_table(spark, data_dir, "cme_sheet_rows")
+    least = spark.conf.get(MIN_PARTITIONS, None)
+    return spread(rows, int(least)) if least else rows
 
 
 def workbook_files(spark: SparkSession, data_dir: str) -> DataFrame:

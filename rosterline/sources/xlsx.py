@@ -13,6 +13,7 @@ from __future__ import annotations
 import io
 import posixpath
 import zipfile
+import zlib
 from dataclasses import dataclass, field
 from decimal import Decimal, InvalidOperation
 from xml.etree import ElementTree as ET
@@ -122,14 +123,15 @@ def _cell_text(c, shared: list[str]) -> str | None:
 
 def read_first_sheet(content: bytes) -> Sheet:
     """Cells of the first sheet; raises ``UnreadableWorkbook`` for anything
-    that is not a readable workbook (not a zip, truncated, bad XML)."""
+    that is not a readable workbook (not a zip, truncated, a damaged or
+    encrypted member, an unknown compression, bad XML)."""
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as z:
             part = _first_sheet_part(z)
             shared = _shared_strings(z)
             root = ET.fromstring(z.read(part))
-    except (zipfile.BadZipFile, KeyError, ET.ParseError, ValueError, IndexError,
-            EOFError, OSError, UnicodeDecodeError) as exc:
+    except (zipfile.BadZipFile, zlib.error, KeyError, ET.ParseError, ValueError, IndexError,
+            EOFError, OSError, RuntimeError) as exc:
         raise UnreadableWorkbook(str(exc)) from exc
     sheet = Sheet()
     data = root.find(_MAIN + "sheetData")

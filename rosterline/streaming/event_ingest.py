@@ -102,10 +102,15 @@ def run_ingest(spark: SparkSession, source: DataFrame, ingest: EventIngest,
     return writer.start()
 
 
-def sheet_row_stream(spark: SparkSession, folder: str, schema, glob: str = "*.parquet",
+def sheet_row_stream(spark: SparkSession, path: str, schema,
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Sheet rows landing as Parquet files in ``folder``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
+    """Sheet rows landing as Parquet files in the folder ``path``. A table that
+    is a single file is streamed from its folder by name, since Spark streams
+    folders only."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    file = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(file).isFile():
+        return reader.option("pathGlobFilter", file.getName()).parquet(file.getParent().toString())
+    return reader.parquet(path)

@@ -17,20 +17,17 @@ it (ordering rows by file rank, then row_id).
 
 from __future__ import annotations
 
+import json
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from rosterline.plans import staging, tables
 from rosterline.schema import STORED_EVENT_COLUMNS
 from rosterline.sinks.load import append_new, typed_events
 from rosterline.sinks.store import TableStore
 
-PROGRESS = "loaded_files"
-_PROGRESS_SCHEMA = T.StructType([T.StructField("source_file", T.StringType(), False)])
-
 
 class StopRequested(Exception):
     """Raised by ``load_files`` after ``stop_after`` files, to emulate a stop."""
@@ -44,8 +41,9 @@ def file_order(raw: DataFrame) -> list[str]:
 
 
 def loaded_files(store: TableStore) -> set[str]:
-    df = store.read(PROGRESS)
-    return set() if df is None else {r.source_file for r in df.collect()}
+    """Files whose activities are stored: the note of the stored table's
+    current version, so rows and progress are one commit."""
+    return set(json.loads(store.note("cme_events") or "[]"))
 
 
 def _group_events(raw: DataFrame, files: list[str], source: str,
@@ -76,10 +74,8 @@ def load_files(spark: SparkSession, raw: DataFrame, store: TableStore, base: Dat
     for i in range(0, len(pending), files_per_commit):
         group = pending[i:i + files_per_commit]
         events = _group_events(raw, group, source, therapeutic_area, run_time)
-        append_new(store, "cme_events", events, "transaction_id")
-        progress = spark.createDataFrame([(f,) for f in sorted(done | set(group))], _PROGRESS_SCHEMA)
-        store.write(PROGRESS, progress.coalesce(1))
         done |= set(group)
+        append_new(store, "cme_events", events, "transaction_id", note=json.dumps(sorted(done)))
         loaded_now += len(group)
         if stop_after is not None and loaded_now >= stop_after and i + files_per_commit < len(pending):
             raise StopRequested(f"stopped after {loaded_now} files")
