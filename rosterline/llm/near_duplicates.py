@@ -15,6 +15,8 @@ bucket that are still in another class.
 
 from __future__ import annotations
 
+import functools
+import operator
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,10 +29,11 @@ from .components import connected_components
 
 BANDS, ROWS = 64, 7  # finds a pair of similarity 0.8 but for three in ten million
 COORDINATES = BANDS * ROWS
-# Signatures also travel as one bit per coordinate. Of these, pairs with a
-# similarity of 0.8 share nine tenths; this many differing bits is five standard
-# deviations beyond.
-MOST_DIFFERING_BITS = 77
+# Signatures also travel as sketches of four bits per coordinate, stored as four
+# planes of one bit each. Pairs with a similarity of 0.8 differ in 84 coordinates
+# on average; this many is five standard deviations beyond.
+SKETCH_BITS = 4
+MOST_DIFFERING = 126
 FIRST_STRIP = 1 / 64
 
 
@@ -103,13 +106,20 @@ def _sign(batches: Iterator[pd.DataFrame], together: int = 64) -> Iterator[pd.Da
             bands = np.tile(salt, (len(part), 1))
             for row in range(ROWS):
                 bands = _mix(bands ^ names[:, row::ROWS]) + np.uint64(row)
-            bits = np.packbits((names & np.uint64(1)).astype(np.uint8), axis=1).view(np.int64)
-            yield pd.DataFrame({"id": part["id"], "bands": list(bands.view(np.int64)), "bits": list(bits)})
+            planes = [np.packbits((names >> np.uint64(bit) & np.uint64(1)).astype(np.uint8), axis=1).view(np.int64)
+                      for bit in range(SKETCH_BITS)]
+            yield pd.DataFrame({"id": part["id"], "bands": list(bands.view(np.int64)),
+                                "sketch": list(np.hstack(planes))})
 
 
 def _differing(x: Column, y: Column) -> Column:
-    return sum((F.bit_count(x[i].bitwiseXOR(y[i])) for i in range(1, COORDINATES // 64)),
-               F.bit_count(x[0].bitwiseXOR(y[0])))
+    """In how many coordinates two sketches differ."""
+    longs = COORDINATES // 64
+
+    def differ(i: int) -> Column:
+        planes = [x[i + bit * longs].bitwiseXOR(y[i + bit * longs]) for bit in range(SKETCH_BITS)]
+        return F.bit_count(functools.reduce(Column.bitwiseOR, planes))
+    return functools.reduce(operator.add, map(differ, range(longs)))
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
@@ -142,19 +152,19 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFram
              .groupBy(F.col("doc_id").alias("id")).agg(F.min("text").alias("text")))
     sets = nodes.select("id", shingles(F.col("text")).alias("set")).where(F.size("set") > 0)
     id_type = dict(docs.dtypes)["doc_id"]
-    signed = materialize(sets.mapInPandas(_sign, f"id {id_type}, bands array<long>, bits array<long>"), "signatures")
+    signed = materialize(sets.mapInPandas(_sign, f"id {id_type}, bands array<long>, sketch array<long>"), "signatures")
 
     members = signed.select("id", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.min("id").alias("hub"), F.max("id").alias("_last")).where("hub < _last")
     met = materialize(members.join(shared.select("bucket", "hub"), "bucket"), "buckets")
-    bits = signed.select("id", "bits")
+    sketches = signed.select("id", "sketch")
 
     # First each text with the most similar of its buckets' first texts.
     hubs = met.where("hub < id").select("id", "hub").distinct()
     differing = _differing(F.col("_x"), F.col("_y"))
-    firsts = (hubs.join(bits.select("id", F.col("bits").alias("_x")), "id")
-              .join(bits.select(F.col("id").alias("hub"), F.col("bits").alias("_y")), "hub")
-              .where(differing <= MOST_DIFFERING_BITS)
+    firsts = (hubs.join(sketches.select("id", F.col("sketch").alias("_x")), "id")
+              .join(sketches.select(F.col("id").alias("hub"), F.col("sketch").alias("_y")), "hub")
+              .where(differing <= MOST_DIFFERING)
               .groupBy("id").agg(F.min(F.struct(differing.alias("d"), "hub"))["hub"].alias("a")))
     firsts = materialize(firsts.select("a", F.col("id").alias("b")), "firsts")
     links = materialize(_confirmed(firsts, nodes, similarity), "links")
@@ -162,20 +172,25 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFram
 
     # Then those outside the class of their bucket's first text with all of the
     # bucket in other classes: of two texts in different classes at least one is
-    # outside, so no link is missed.
+    # outside, so no link is missed. A pair is made in the least of its common
+    # buckets only, and once there.
     def label(frame: DataFrame, column: str, name: str) -> DataFrame:
         own = classes.select(F.col("node").alias("_node"), F.col("label").alias("_label"))
         return (frame.join(own, frame[column] == own["_node"], "left")
                 .withColumn(name, F.coalesce("_label", column)).drop("_node", "_label"))
 
-    labelled = label(label(met, "id", "class"), "hub", "hub_class").join(bits, "id")
+    labelled = (label(label(met, "id", "class"), "hub", "hub_class")
+                .select("bucket", "id", "class", (F.col("class") != F.col("hub_class")).alias("outside")))
     labelled = materialize(labelled, "labelled")
-    outside = labelled.where("class <> hub_class").select(
-        "bucket", F.col("id").alias("_a"), F.col("class").alias("_class"), F.col("bits").alias("_bits"))
-    across = (outside.join(labelled.select("bucket", "id", "class", "bits"), "bucket")
-              .where((F.col("class") != F.col("_class"))
-                     & (_differing(F.col("bits"), F.col("_bits")) <= MOST_DIFFERING_BITS))
-              .select(F.least("_a", "id").alias("a"), F.greatest("_a", "id").alias("b")).distinct())
+    mixed = labelled.where("outside").select("bucket").distinct()
+    members = materialize(labelled.join(mixed, "bucket", "left_semi").join(signed, "id"), "mixed")
+    outside = members.where("outside").select("bucket", *[F.col(c).alias(f"_{c}") for c in
+                                                          ("id", "class", "bands", "sketch")])
+    across = (outside.join(members, "bucket")
+              .where((F.col("class") != F.col("_class")) & (~F.col("outside") | (F.col("id") < F.col("_id")))
+                     & (_differing(F.col("sketch"), F.col("_sketch")) <= MOST_DIFFERING)
+                     & (F.array_min(F.array_intersect("bands", "_bands")) == F.col("bucket")))
+              .select(F.col("_id").alias("a"), F.col("id").alias("b")))
     more = _confirmed(materialize(across, "across"), nodes, similarity)
     classes = connected_components(links.select("a", "b").union(more))
 
