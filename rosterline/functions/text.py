@@ -57,6 +57,11 @@ def split_on_white_space(c) -> Column:
     return F.split(col_of(c), _WS_RUN)
 
 
+def one_spaced(c) -> Column:
+    """Each run of white space becomes one space."""
+    return F.regexp_replace(col_of(c), _WS_RUN, " ")
+
+
 def canonical_number_text(c) -> Column:
     """A value made of ASCII digits followed by ``.0`` loses the ``.0``; every
     other value is unchanged. Numeric spreadsheet cells read as floats come

@@ -366,3 +366,28 @@ def sponsor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def hcp_activity_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.hcp_activity_timeline(
         tables.hcp_membership(_rows(spark, data_dir), SOURCE, THERAPEUTIC_AREA))
+
+
+def credential_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.credential_items(_rows(spark, data_dir))
+
+
+def npi_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.npi_crosswalk(_staged(spark, data_dir))
+
+
+def split_key_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.split_key_map(_rows(spark, data_dir), THERAPEUTIC_AREA)
+
+
+def event_load_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.event_load_preview(inputs.event_store(spark, data_dir), typed_event_table(spark, data_dir))
+
+
+def institution_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _built(spark, data_dir, "institution_headcount")
+    # Activity numbers are written once: they must not change when a lost task runs again.
+    folder = f"{new_run_folder(spark, 'institution_headcount')}/numbers"
+    reports.numbered_activities(t["hcp_membership"]).write.parquet(folder)
+    return reports.institution_headcount(t["affiliation_master"], t["hcp_affiliation"], t["hcp_membership"],
+                                         spark.read.parquet(folder))

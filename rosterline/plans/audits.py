@@ -9,11 +9,11 @@ sends one partial list per input partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterline.functions.text import empty_to_null, strip
-from rosterline.operators.dedup import sorted_distinct
+from rosterline.functions.text import empty_to_null, fold, one_spaced, strip
+from rosterline.operators.dedup import first_row_per_key, sorted_distinct
 from rosterline.plans import recipes
 
 
@@ -98,3 +98,40 @@ def contact_case_variants(contacts: DataFrame) -> DataFrame:
     out = df.groupBy("source_id", "contact_lower").agg(
         F.count(F.lit(1)).alias("_n"), sorted_distinct("contact").alias("contacts"))
     return out.filter(F.col("_n") >= 2).select("source_id", "contact_lower", "contacts")
+
+
+def npi_crosswalk(staged: DataFrame) -> DataFrame:
+    """Every pair of provider number and person identity on staged rows, with
+    how many identities share the number and how many numbers the identity has:
+    people whom the name-based identity splits, and identities that may merge
+    people. Texts that are not a ten-digit number are ignored."""
+    number = F.regexp_extract(strip("npi"), r"^([0-9]{10})(\.0)?\z", 1)
+    pairs = (staged.select(number.alias("npi"), "source_id").filter(F.col("npi") != "")
+             .groupBy("npi", "source_id").agg(F.count(F.lit(1)).alias("rows")))
+    # Counted apart and joined back, so that one number or identity with very
+    # many partners is not gathered in one task, as a window would.
+    identities = pairs.groupBy("npi").agg(F.count(F.lit(1)).alias("identities"))
+    npis = pairs.groupBy("source_id").agg(F.count(F.lit(1)).alias("npis"))
+    return (pairs.join(identities, "npi").join(npis, "source_id")
+            .select("npi", "source_id", "rows", "identities", "npis"))
+
+
+def split_key_map(rows: DataFrame, therapeutic_area: str = "oncology") -> DataFrame:
+    """Activities and institutions stored under several keys only because of
+    white space: each such key with the key of its group that was seen first."""
+    def keyed(df: DataFrame, table: str, key: Column, columns: list[str]) -> DataFrame:
+        first = first_row_per_key(df.withColumn("key_value", key).filter(F.col("key_value").isNotNull()),
+                                  "key_value", "row_id", ["row_id", *columns])
+        folded = F.struct(*[empty_to_null(one_spaced(fold(c))).alias(c) for c in columns])
+        # Null fields are left out of the JSON text, so null equals only null.
+        return first.select(F.lit(table).alias("table_name"), "key_value", "row_id",
+                            F.sha2(F.to_json(folded), 256).alias("alike"))
+
+    places = rows.withColumns(recipes.folded_location())
+    keys = (keyed(rows, "cme_events", recipes.event_key(therapeutic_area), ["sponsor", "cme_name", "topic", "year"])
+            .unionByName(keyed(places, "affiliation_master", recipes.affiliation_id(),
+                               ["affiliation", "city", "state", "country"])))
+    groups = (keys.groupBy("table_name", "alike")
+              .agg(F.min_by("key_value", "row_id").alias("kept_key"), F.count(F.lit(1)).alias("_n"))
+              .filter(F.col("_n") > 1))
+    return keys.join(groups, ["table_name", "alike"]).select("table_name", "key_value", "kept_key")

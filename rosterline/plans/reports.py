@@ -290,3 +290,50 @@ def hcp_activity_timeline(memberships: DataFrame) -> DataFrame:
     return memberships.groupBy("source_id", "year").agg(
         F.count_distinct("member_of").alias("activities"),
         sorted_distinct("designation").alias("roles"))
+
+
+def event_load_preview(stored: DataFrame, built: DataFrame) -> DataFrame:
+    """What a load would meet: activities only built ('new'), only stored
+    ('stored_only'), or held by both with different values ('changed', naming
+    the columns). Audit times are not compared."""
+    columns = ["therapeutic_area", "sponsor", "cme_name", "topic", "year", "cme_url"]
+
+    def side(df: DataFrame, name: str) -> DataFrame:
+        return df.select("transaction_id", F.struct(*columns).alias(name))
+
+    differing = F.filter(F.array(*[F.when(~F.col(f"_old.{c}").eqNullSafe(F.col(f"_new.{c}")), F.lit(c))
+                                   for c in columns]), lambda c: c.isNotNull())
+    change = (F.when(F.col("_old").isNull(), "new").when(F.col("_new").isNull(), "stored_only")
+              .when(F.size(differing) > 0, "changed"))
+    return (side(stored, "_old").join(side(built, "_new"), "transaction_id", "full")
+            .select("transaction_id", change.alias("change"),
+                    F.when(change == "changed", differing)
+                    .otherwise(F.array().cast("array<string>")).alias("changed_columns"))
+            .filter(F.col("change").isNotNull()))
+
+
+def numbered_activities(memberships: DataFrame) -> DataFrame:
+    """A number for every activity with members. Numbers are dense within a
+    partition, which keeps the bitmaps made of them few."""
+    return memberships.select("member_of").distinct().withColumn("number", F.monotonically_increasing_id())
+
+
+def institution_headcount(institutions: DataFrame, links: DataFrame, memberships: DataFrame,
+                          numbers: DataFrame) -> DataFrame:
+    """Per institution, the distinct people linked to it and the distinct
+    activities that any of them served in, both exact.
+
+    A person's activities become bitmaps, which institutions then merge: a
+    person with very many links and activities sends a few bitmaps to each
+    institution, not every pair of the two."""
+    links = links.filter(F.col("affiliation_id").isNotNull()).select("affiliation_id", "source_id").distinct()
+    served = (memberships.select("source_id", "member_of").join(numbers, "member_of")
+              .groupBy("source_id", F.bitmap_bucket_number("number").alias("block"))
+              .agg(F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("bits")))
+    activities = (links.join(served, "source_id").groupBy("affiliation_id", "block")
+                  .agg(F.bitmap_count(F.bitmap_or_agg("bits")).alias("n"))
+                  .groupBy("affiliation_id").agg(F.sum("n").alias("activities")))
+    people = links.groupBy("affiliation_id").agg(F.count(F.lit(1)).alias("people"))
+    return (institutions.select("affiliation_id").join(people, "affiliation_id", "left")
+            .join(activities, "affiliation_id", "left")
+            .select("affiliation_id", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("people", "activities")]))

@@ -266,3 +266,12 @@ def build_all(staged: DataFrame, source: str = "cme",
         "hcp_credential": hcp_credential(staged, source),
         "hcp_add_features": hcp_add_features(staged, source),
     }
+
+
+def credential_items(staged: DataFrame) -> DataFrame:
+    """One row per person and single degree: credentials are lowercased, split
+    on commas and cleaned as specialties are, so 'MD, PhD' and 'phd,md' agree."""
+    items = staged.filter(F.col("credential").isNotNull()).select(
+        "source_id", F.explode(raw_items("credential")).alias("item"))
+    return (items.select("source_id", clean_item("item").alias("credential"))
+            .filter(F.col("credential") != F.lit("")).distinct())
