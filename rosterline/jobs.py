@@ -8,12 +8,12 @@ write under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterline.plans import audits, pipeline, reports, staging, tables
+from rosterline.plans import audits, nightly, pipeline, reports, staging, tables
 from rosterline.schema import STORED_EVENT_COLUMNS
 from rosterline.session import new_run_folder
 from rosterline.sinks.load import append_new, typed_events, upsert
@@ -323,6 +323,35 @@ def workbook_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
                               source=SOURCE, therapeutic_area=THERAPEUTIC_AREA)
 
 
+def landing_folder_load(spark: SparkSession, folder: str, store_dir: str | None = None, source: str = SOURCE,
+                        therapeutic_area: str = THERAPEUTIC_AREA, run_time: datetime | None = None) -> DataFrame:
+    """Load the workbooks of a folder that no earlier run on ``store_dir`` took."""
+    store, run_folder = _store(spark, "landing_folder_load", store_dir)
+    return nightly.load_new_files(spark, workbooks.read_landing_folder(spark, folder),
+                                  nightly.decoded_once(spark, store, run_folder), store, run_folder,
+                                  run_time or datetime.now(timezone.utc), source, therapeutic_area)
+
+
+def nightly_folder_load(spark: SparkSession, data_dir: str, store_dir: str | None = None, source: str = SOURCE,
+                        therapeutic_area: str = THERAPEUTIC_AREA, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Three nights on one store: the backlog of decoded rows, the landed
+    workbooks, and the same workbooks again, of which none is new."""
+    root = store_dir or f"{new_run_folder(spark, 'nightly_folder_load')}/store"
+    store, _ = _store(spark, "nightly_folder_load", root)
+    if not store.has("cme_events"):
+        store.write("cme_events", inputs.event_store(spark, data_dir).select(*STORED_EVENT_COLUMNS))
+    backlog = inputs.sheet_rows(spark, data_dir).withColumn("path", F.col("source_file"))
+    landed = inputs.workbook_files(spark, data_dir)
+    reports_by_night = []
+    for night, files in enumerate((backlog, landed, landed)):
+        store, folder = _store(spark, "nightly_folder_load", root)
+        read = nightly.decoded_once(spark, store, folder) if night else lambda rows: rows.drop("path")
+        reports_by_night.append(nightly.load_new_files(
+            spark, files, read, store, folder, run_time + timedelta(days=night), source, therapeutic_area))
+    first, second, third = reports_by_night
+    return first.union(second).union(third)
+
+
 # Streaming and restartable loads ------------------------------------------------
 
 def streaming_event_ingest(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

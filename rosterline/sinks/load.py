@@ -64,13 +64,15 @@ def upserted(stored: DataFrame | None, batch: DataFrame, key: str,
     return kept.unionByName(batch.select(*stored.columns))
 
 
-def append_new(store: TableStore, name: str, batch: DataFrame, key: str, note: str = "") -> DataFrame:
+def append_new(store: TableStore, name: str, batch: DataFrame, key: str,
+               note: str | None = None) -> DataFrame:
     """Append unseen keys of ``batch`` to stored table ``name``; a rerun of
     the same batch adds nothing. ``note`` is committed with the rows."""
     return store.write(name, appended(store.read(name), batch, key), note)
 
 
 def upsert(store: TableStore, name: str, batch: DataFrame, key: str,
-           run_time: datetime | None = None) -> DataFrame:
-    """Upsert ``batch`` into stored table ``name`` by ``key``."""
-    return store.write(name, upserted(store.read(name), batch, key, run_time))
+           run_time: datetime | None = None, note: str | None = None) -> DataFrame:
+    """Upsert ``batch`` into stored table ``name`` by ``key``; ``note`` is
+    committed with the rows."""
+    return store.write(name, upserted(store.read(name), batch, key, run_time), note)

@@ -100,8 +100,11 @@ class TableStore:
         finally:
             stream.close()
 
-    def write(self, name: str, df: DataFrame, note: str = "") -> DataFrame:
-        """Write ``df`` as the next version and return it read back."""
+    def write(self, name: str, df: DataFrame, note: str | None = None) -> DataFrame:
+        """Write ``df`` as the next version and return it read back. Without a
+        note the current version's note is carried on."""
+        if note is None:
+            note = self.note(name)
         existing = [int(m.group(1)) for m in
                     (_VERSION.match(e) for e in self.list_names(self.table_dir(name))) if m]
         path = self._version_path(name, (max(existing) if existing else 0) + 1)
