@@ -1,7 +1,7 @@
 """Near-duplicate classes by DartMinHash signatures and banded joining.
 
 A document is a weighted set of five-word shingles; a shingle weighs more if it
-repeats, but damped. Each shingle's hash throws darts into the plane of weight
+repeats, but only slightly. Each shingle's hash throws darts into the plane of weight
 and rank. A document sees the darts below its weights, reads them in order of
 rank and keeps the earliest for each coordinate of the signature. Two documents
 agree in a coordinate with the probability of their weighted similarity, and a
@@ -30,10 +30,15 @@ from .components import connected_components
 BANDS, ROWS = 64, 7  # finds a pair of similarity 0.8 but for three in ten million
 COORDINATES = BANDS * ROWS
 # Signatures also travel as sketches of four bits per coordinate, stored as four
-# planes of one bit each. Pairs with a similarity of 0.8 differ in 84 coordinates
-# on average; this many is five standard deviations beyond.
+# planes of one bit each. Pairs whose sets have a similarity of 0.8 differ in at most
+# 91 coordinates on average, however their repeats differ; this many is five
+# standard deviations beyond.
 SKETCH_BITS = 4
-MOST_DIFFERING = 126
+MOST_DIFFERING = 134
+# By how much repeats can raise a shingle's weight. Classes are confirmed on plain
+# sets, so a higher weight would hide links between texts that repeat themselves
+# to different degrees.
+MOST_REPEAT_WEIGHT = 0.02
 FIRST_STRIP = 1 / 64
 
 
@@ -102,7 +107,8 @@ def _sign(batches: Iterator[pd.DataFrame], together: int = 64) -> Iterator[pd.Da
             counted = [np.unique(np.asarray(s, np.int64), return_counts=True) for s in part["set"]]
             owners = np.repeat(np.arange(len(part)), [len(e) for e, _ in counted])
             names = signatures(np.concatenate([e for e, _ in counted]).view(np.uint64),
-                               1 + np.log(np.concatenate([c for _, c in counted])), owners, len(part))
+                               1 + MOST_REPEAT_WEIGHT * (1 - 1 / np.concatenate([c for _, c in counted])),
+                               owners, len(part))
             bands = np.tile(salt, (len(part), 1))
             for row in range(ROWS):
                 bands = _mix(bands ^ names[:, row::ROWS]) + np.uint64(row)

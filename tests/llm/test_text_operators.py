@@ -82,6 +82,17 @@ def test_near_duplicate_classes(docs, rows, nothing):
     assert near_duplicates.near_duplicate_classes(nothing).count() == 0
 
 
+def test_texts_that_repeat_themselves_differently_stay_linked(spark):
+    rng = random.Random(9)
+    rows = []
+    for i in range(40):  # invented texts in pairs: the second repeats half of its words many times
+        body = sentence(rng, n=100)
+        half = " ".join(body.split()[:50])
+        rows += [(2 * i, body), (2 * i + 1, body + (" " + half) * 20)]
+    found = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"]: r["class_id"] for r in found.collect()} == {i: i - i % 2 for i in range(80)}
+
+
 def test_signatures_agree_as_often_as_weighted_sets_overlap():
     rng = np.random.default_rng(3)
     elements = rng.integers(0, 2 ** 63, 400, dtype=np.uint64)
