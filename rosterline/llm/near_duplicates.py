@@ -35,6 +35,11 @@ COORDINATES = BANDS * ROWS
 # standard deviations beyond.
 SKETCH_BITS = 4
 MOST_DIFFERING = 134
+# Where many texts of different classes share a bucket, longer sketches of one bit
+# per coordinate part them: a similarity of 0.8 differs in 205 on average, and the
+# limit is again five standard deviations beyond. It lies at a similarity of 0.73.
+FINE_COORDINATES = 2048
+MOST_FINE_DIFFERING = 273
 # By how much repeats can raise a shingle's weight. Classes are confirmed on plain
 # sets, so a higher weight would hide links between texts that repeat themselves
 # to different degrees.
@@ -118,6 +123,25 @@ def _sign(batches: Iterator[pd.DataFrame], together: int = 64) -> Iterator[pd.Da
                                 "sketch": list(np.hstack(planes))})
 
 
+def _sketch_finely(batches: Iterator[pd.DataFrame], together: int = 64) -> Iterator[pd.DataFrame]:
+    """Fine sketches of plain sets, in which repeats have no weight."""
+    for batch in batches:
+        for i in range(0, len(batch), together):
+            part = batch.iloc[i:i + together]
+            elements = [np.asarray(s, np.int64) for s in part["set"]]
+            owners = np.repeat(np.arange(len(part)), [len(e) for e in elements])
+            names = signatures(np.concatenate(elements).view(np.uint64), np.ones(len(owners)), owners, len(part),
+                               FINE_COORDINATES)
+            bits = np.packbits((names & np.uint64(1)).astype(np.uint8), axis=1)
+            yield pd.DataFrame({"id": part["id"], "fine": list(bits.view(np.int64))})
+
+
+def _differing_finely(x: Column, y: Column) -> Column:
+    """In how many coordinates two fine sketches differ. Written out for each of
+    their longs, the comparison would be too large a method for the JVM to compile."""
+    return F.aggregate(F.zip_with(x, y, lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda a, b: a + b)
+
+
 def _differing(x: Column, y: Column) -> Column:
     """In how many coordinates two sketches differ."""
     longs = COORDINATES // 64
@@ -189,12 +213,16 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFram
                 .select("bucket", "id", "class", (F.col("class") != F.col("hub_class")).alias("outside")))
     labelled = materialize(labelled, "labelled")
     mixed = labelled.where("outside").select("bucket").distinct()
-    members = materialize(labelled.join(mixed, "bucket", "left_semi").join(signed, "id"), "mixed")
+    members = labelled.join(mixed, "bucket", "left_semi")
+    plain = (nodes.join(members.select("id").distinct(), "id", "left_semi")
+             .select("id", F.array_distinct(shingles(F.col("text"))).alias("set")))
+    fine = materialize(plain.mapInPandas(_sketch_finely, f"id {id_type}, fine array<long>"), "fine_sketches")
+    members = materialize(members.join(signed.select("id", "bands").join(fine, "id"), "id"), "mixed")
     outside = members.where("outside").select("bucket", *[F.col(c).alias(f"_{c}") for c in
-                                                          ("id", "class", "bands", "sketch")])
+                                                          ("id", "class", "bands", "fine")])
     across = (outside.join(members, "bucket")
               .where((F.col("class") != F.col("_class")) & (~F.col("outside") | (F.col("id") < F.col("_id")))
-                     & (_differing(F.col("sketch"), F.col("_sketch")) <= MOST_DIFFERING)
+                     & (_differing_finely(F.col("fine"), F.col("_fine")) <= MOST_FINE_DIFFERING)
                      & (F.array_min(F.array_intersect("bands", "_bands")) == F.col("bucket")))
               .select(F.col("_id").alias("a"), F.col("id").alias("b")))
     more = _confirmed(materialize(across, "across"), nodes, similarity)
