@@ -11,6 +11,7 @@ import re
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -102,6 +103,19 @@ def test_signatures_agree_as_often_as_weighted_sets_overlap():
     assert abs((a == b).mean() - np.minimum(x, y).sum() / np.maximum(x, y).sum()) < 0.04
 
 
+def test_fine_sketches_lose_no_link():
+    rng = np.random.default_rng(4)
+    sets = []
+    for _ in range(60):  # pairs of sets that share 80 of 100 elements
+        x = rng.integers(-2 ** 62, 2 ** 62, 100)
+        sets += [x[:90], x[10:]]
+    rows = pd.DataFrame({"id": range(120), "set": sets})
+    fine = np.stack(pd.concat(near_duplicates._sketch_finely(iter([rows])))["fine"].to_list())
+    differing = np.unpackbits((fine[::2] ^ fine[1::2]).view(np.uint8), axis=1).sum(1)
+    assert differing.max() <= near_duplicates.MOST_FINE_DIFFERING
+    assert abs(differing.mean() - 0.1 * near_duplicates.FINE_COORDINATES) < 10
+
+
 def test_benchmark_items_are_found_with_edits(spark, docs, rows, nothing):
     rng = random.Random(9)
     items = {i: sentence(rng, n=25) for i in range(5)}
