@@ -46,9 +46,12 @@ def _step(p: Parameters, symbols: np.ndarray, before: np.ndarray):
     return new + keep * (before - new), (before, carried[:, 2 * k:], keep, reset, new)
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(1, keepdims=True)
-    return x - np.log(np.exp(x).sum(1, keepdims=True))
+def _log_softmax(states: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    # Stored column by column, so that numpy adds up many short rows at once.
+    x = (weights.T @ states.T).T + bias
+    x -= x.max(1, keepdims=True)
+    x -= np.log(np.exp(x).sum(1, keepdims=True))
+    return x
 
 
 def output(p: Parameters, states: np.ndarray, targets: np.ndarray, gradient: Parameters | None = None):
@@ -57,7 +60,7 @@ def output(p: Parameters, states: np.ndarray, targets: np.ndarray, gradient: Par
     classes, _, per_class = p["member"].shape
     of, member = np.divmod(targets, per_class)
     rows = np.arange(len(targets))
-    logs = _log_softmax(states @ p["class"] + p["class_bias"])
+    logs = _log_softmax(states, p["class"], p["class_bias"])
     result = logs[rows, of].astype(np.float64)
     back = None
     if gradient is not None:
@@ -71,7 +74,7 @@ def output(p: Parameters, states: np.ndarray, targets: np.ndarray, gradient: Par
     for c in range(classes):
         mine = order[edges[c]:edges[c + 1]]
         if len(mine):
-            within = _log_softmax(states[mine] @ p["member"][c] + p["member_bias"][c])
+            within = _log_softmax(states[mine], p["member"][c], p["member_bias"][c])
             at = np.arange(len(mine)), member[mine]
             result[mine] += within[at]
             if gradient is not None:
