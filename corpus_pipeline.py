@@ -17,9 +17,9 @@ from rosterline.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the documents whose language can be told."""
-    return (language_id.identify(docs, language_id.fit(docs))
-            .where(f"lang_pred <> '{language_id.UNDETERMINED}'").select(docs.columns))
+    """Keep the documents in a language of the labelled ones; if none has a
+    label, all that have a letter."""
+    return language_id.in_known_language(docs, language_id.fit(docs))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

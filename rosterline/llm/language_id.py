@@ -5,6 +5,10 @@ within the chosen family, one machine per pair of languages votes. Features
 are hashed character trigrams of the whole text. The machines are fitted on a
 bounded number of labelled texts per language and then read every text in one
 pass without a shuffle.
+
+The machines always name one of their languages. Whether a text is in that
+language at all is told by its trigrams: on average they must be more likely
+under the language's own trigram frequencies than if all were equally likely.
 """
 
 from __future__ import annotations
@@ -41,6 +45,20 @@ def features(texts: list[str]) -> np.ndarray:
     return rows
 
 
+def _has_letter(text: str | None) -> bool:
+    return bool(text) and any(map(str.isalpha, text))
+
+
+def _log_ratios(x: np.ndarray) -> np.ndarray:
+    """For each trigram, the log of its frequency in a language's texts over an
+    even one. Few texts say little of what they lack, so they are evened out more."""
+    total = x.sum(0, dtype=np.float64)
+    even = max(0.1, 1 / (1 + len(x) ** 0.5))
+    logs = np.log((1 - even) * total * (DIMENSIONS / total.sum()) + even)
+    logs[features([""])[0] > 0] = 0  # spaces alone are in every language
+    return logs
+
+
 @dataclass
 class Pairwise:
     """One linear machine per pair of classes; the class with most won pairs wins."""
@@ -87,20 +105,37 @@ class LanguageModel:
         family = np.array([family_of.get(lang, lang) for lang in languages], dtype=object)
         self.families = Pairwise.fit(x, family)
         self.within = [Pairwise.fit(x[family == f], languages[family == f]) for f in self.families.classes]
+        self.log_ratios = {lang: _log_ratios(x[languages == lang]) for lang in set(languages)}
+
+    def recognise(self, texts: list[str]) -> list[bool]:
+        """Whether each text is in a learned language. Without any, every text
+        with a letter passes: nothing speaks against it."""
+        passed = [_has_letter(t) for t in texts]
+        known = np.flatnonzero(passed)
+        if len(known) and self.log_ratios:
+            x = features([texts[i] for i in known])
+            for i, row, lang in zip(known, x, self._languages(x)[0]):
+                passed[i] = bool(row @ self.log_ratios[lang] > 0)
+        return passed
 
     def predict(self, texts: list[str]) -> tuple[list[str], list[float]]:
-        known = [i for i, t in enumerate(texts) if t and any(map(str.isalpha, t))]
+        known = [i for i, t in enumerate(texts) if _has_letter(t)]
         languages, scores = [UNDETERMINED] * len(texts), [0.0] * len(texts)
         if not known or not self.families.classes:
             return languages, scores
-        x = features([texts[i] for i in known])
+        for i, lang, score in zip(known, *self._languages(features([texts[i] for i in known]))):
+            languages[i], scores[i] = lang, score
+        return languages, scores
+
+    def _languages(self, x: np.ndarray) -> tuple[list[str], list[float]]:
+        languages, scores = [UNDETERMINED] * len(x), [0.0] * len(x)
         families, sure = self.families.predict(x)
         for f, machine in enumerate(self.within):
             rows = np.flatnonzero(families == f)
             if len(rows):
                 winners, clear = machine.predict(x[rows])
                 for r, w, c in zip(rows, winners, clear):
-                    languages[known[r]], scores[known[r]] = machine.classes[w], float(c * sure[r])
+                    languages[r], scores[r] = machine.classes[w], float(c * sure[r])
         return languages, scores
 
 
@@ -146,6 +181,19 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.select(*kept, predict("text").alias("_p")).select(*kept, "_p.*")
 
 
+def in_known_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows of ``docs`` whose text is in a language the model has learned;
+    if it has learned none, those whose text has a letter."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.pandas_udf("boolean")
+    def recognised(texts: pd.Series) -> pd.Series:
+        return pd.Series([kept for i in range(0, len(texts), 500)
+                          for kept in shared.value.recognise(texts.iloc[i:i + 500].tolist())], dtype=bool)
+
+    return docs.where(recognised("text"))
+
+
 def held_out(doc_id: Column, folds: int = 5, fold: int = 0) -> Column:
     """Whether a document is kept from training: a checksum of its id decides."""
     return F.coalesce(F.crc32(F.encode(doc_id.cast("string"), "UTF-8")) % folds == fold, F.lit(False))
