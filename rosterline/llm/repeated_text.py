@@ -12,17 +12,21 @@ each byte dozens of times, so the work narrows first:
 3. Suffix sorting. Contexts that meet are sorted deep-shallow; neighbours that
    agree in ``length`` bytes are repeats, and the least id keeps its copy.
 
+A passage that very many documents share gives anchors with as many contexts. These
+are dealt into parts of bounded size. Each part names its distinct windows with
+their least ids and is sorted together with what other parts have below them.
+
 Texts are compared byte by byte; hashes only choose what meets.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .common import materialize
@@ -79,20 +83,29 @@ def _anchor_rows(length: int):
     return rows
 
 
+def part_of(doc: int, at: np.ndarray, parts: np.ndarray) -> np.ndarray:
+    """Which of its anchor's parts each place of a document belongs to."""
+    return ((int(doc) * 0x9E3779B97F4A7C15 % 2 ** 64 >> 33) + at) % parts
+
+
 def _context_rows(length: int):
+    """A place is its position and, from bit 31 on, how many parts its anchor has besides the first."""
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for i in range(0, len(batch), 200):
-                out: tuple[list, list, list, list] = ([], [], [], [])
+                out: tuple[list, list, list, list, list] = ([], [], [], [], [])
                 for doc, text, places in zip(*(batch[c].iloc[i:i + 200] for c in ("doc_id", "text", "places"))):
-                    data, at = _bytes(text), np.asarray(places, np.int64)
+                    data, codes = _bytes(text), np.asarray(places, np.int64)
+                    at, parts = codes % 2 ** 31, codes // 2 ** 31 + 1
                     starts = np.maximum(at + ANCHOR - length, 0)
                     out[0].append(anchor_hashes(data)[at].view(np.int64))
                     out[1].append(np.full(len(at), doc))
                     out[2].append(starts.astype(np.int32))
                     out[3].extend(data[a:b] for a, b in zip(starts.tolist(), (at + length).tolist()))
+                    out[4].append(part_of(doc, at, parts))
                 yield pd.DataFrame({"anchor": np.concatenate(out[0]), "doc_id": np.concatenate(out[1]),
-                                    "start": np.concatenate(out[2]), "context": out[3]})
+                                    "start": np.concatenate(out[2]), "context": out[3],
+                                    "part": np.concatenate(out[4])})
     return rows
 
 
@@ -149,6 +162,30 @@ def _span_rows(length: int, together: int = 60_000):
     return rows
 
 
+def _window_rows(length: int):
+    """The distinct windows of a part's contexts, each with the least id that has it."""
+    def rows(group: pd.DataFrame) -> pd.DataFrame:
+        ids, windows = [], []
+        for doc, context in zip(group["doc_id"].to_numpy(), group["context"]):
+            n = max(len(context) - length + 1, 0)
+            ids.append(np.full(n, doc))
+            windows.extend(context[i:i + length] for i in range(n))
+        least = pd.DataFrame({"context": windows, "doc_id": np.concatenate(ids)}).groupby("context", as_index=False).min()
+        return least.assign(anchor=group["anchor"].iloc[0], part=group["part"].iloc[0])
+    return rows
+
+
+def _spans_by_parts(parted: DataFrame, length: int) -> DataFrame:
+    columns = "anchor long, part long, doc_id long, context binary"
+    windows = parted.groupBy("anchor", "part").applyInPandas(_window_rows(length), columns)
+    # A window is here once for each part that has it, however many documents do.
+    below = (windows.withColumn("least", F.min("doc_id").over(Window.partitionBy("anchor", "context")))
+             .where("least < doc_id")
+             .select("anchor", F.col("least").alias("doc_id"), F.lit(0).alias("start"), "context", "part"))
+    return (parted.unionByName(below).groupBy("anchor", "part")
+            .applyInPandas(lambda group: repeated_spans(group, length), "doc_id long, start int, end int"))
+
+
 def _cut_rows(length: int):
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -168,7 +205,7 @@ def _cut_rows(length: int):
     return rows
 
 
-def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 50, part_rows: int = 10_000) -> DataFrame:
     """One row per document: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans``
     (maximal removed runs), ``kept_sha256`` and ``kept``, the remaining bytes.
 
@@ -176,7 +213,8 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     input, not on what is left, and never cross documents; texts under
     ``length`` bytes stay whole. Rows that share an id are one document's: they
     do not repeat one another, and spans found in one apply to each. Other
-    columns are ignored."""
+    columns are ignored. An anchor with more than ``part_rows`` contexts is
+    worked on in parts; the result is the same."""
     texts = docs.select("doc_id", "text")
     # Of equal texts all but the first go whole and take no further part.
     digests = texts.select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"))
@@ -187,13 +225,20 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     meeting = Window.partitionBy("anchor")
     shared = (texts.mapInPandas(_anchor_rows(length), "anchor long, doc_id long, at int")
               .withColumn("low", F.min("doc_id").over(meeting)).withColumn("high", F.max("doc_id").over(meeting))
-              .where("low < high").select("doc_id", "at"))
+              .withColumn("n", F.count(F.lit(1)).over(meeting)).where("low < high")
+              .select("doc_id", (F.col("at") + F.floor((F.col("n") - 1) / part_rows) * 2 ** 31).alias("at")))
     places = (shared.groupBy("doc_id").agg(F.sort_array(F.collect_set("at")).alias("places"))
               .join(copies, "doc_id", "left_anti"))
-    contexts = (materialize(places, "places").join(texts, "doc_id")
-                .mapInPandas(_context_rows(length), "anchor long, doc_id long, start int, context binary"))
-    spans = (contexts.repartition("anchor").sortWithinPartitions("anchor")
+    places = materialize(places, "places")
+
+    def contexts(chosen: Callable[[Column], Column]) -> DataFrame:
+        return (places.select("doc_id", F.filter("places", chosen).alias("places")).where(F.size("places") > 0).join(texts, "doc_id")
+                .mapInPandas(_context_rows(length), "anchor long, doc_id long, start int, context binary, part long"))
+
+    spans = (contexts(lambda at: at < 2 ** 31).drop("part").repartition("anchor").sortWithinPartitions("anchor")
              .mapInPandas(_span_rows(length), "doc_id long, start int, end int"))
+    crowded = materialize(contexts(lambda at: at >= 2 ** 31), "crowded")
+    spans = spans.unionByName(_spans_by_parts(crowded, length))
     of_document = materialize(spans.distinct().groupBy("doc_id").agg(
         F.collect_list(F.array("start", "end")).alias("spans")), "spans")
     return (texts.join(of_document, "doc_id", "left")

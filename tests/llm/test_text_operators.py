@@ -174,8 +174,9 @@ def test_suffixes_are_sorted(alphabet):
     assert all((a == b) == (g == h) for (a, b), (g, h) in zip(itertools.pairwise(keys), itertools.pairwise(group)))
 
 
-def test_repeated_text_is_removed(docs, rows, nothing):
-    found = {r["doc_id"]: r for r in repeated_text.remove_repeats(docs).collect()}
+@pytest.mark.parametrize("part_rows", [10_000, 3])
+def test_repeated_text_is_removed(docs, rows, nothing, part_rows):
+    found = {r["doc_id"]: r for r in repeated_text.remove_repeats(docs, part_rows=part_rows).collect()}
     first = {}
     for i, text, *_ in sorted(rows, key=lambda r: r[0]):
         data = (text or "").encode()
@@ -189,6 +190,12 @@ def test_repeated_text_is_removed(docs, rows, nothing):
     assert repeated_text.remove_repeats(nothing).count() == 0
 
 
+def test_no_part_holds_a_whole_crowded_anchor():
+    parts = np.concatenate([repeated_text.part_of(doc, np.array([7]), np.array([40])) for doc in range(4000)])
+    sizes = np.bincount(parts, minlength=40)
+    assert len(sizes) == 40 and sizes.max() < 200
+
+
 def test_quality_measures_and_verdicts(docs, rows, nothing):
     found = {r["doc_id"]: r for r in quality_rules.judge(docs).collect()}
     for i, text, *_ in rows:
