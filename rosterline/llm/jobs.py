@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ..sources.tables import read_table
-from . import (decontamination, language_id, language_model, mixing, near_duplicates, perspectives,
-               quality_rules, repeated_text, sharding, token_counts)
+from . import (decontamination, fingerprints, language_id, language_model, lexical_search, mixing, near_duplicates,
+               perspectives, quality_rules, repeated_text, sharding, token_counts)
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,3 +62,14 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of every document by word counts and by the recurrent model."""
     return language_model.score_documents(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item."""
+    return lexical_search.ranked_documents(read_table(spark, data_dir, "documents"),
+                                           read_table(spark, data_dir, "benchmark"))
+
+
+def fingerprint_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fingerprint of every document and the component it belongs to."""
+    return fingerprints.fingerprint_classes(read_table(spark, data_dir, "documents"))
