@@ -9,6 +9,7 @@ words that share a half meet in a tile.
 
 from __future__ import annotations
 
+import itertools
 from collections import Counter
 from collections.abc import Iterator
 
@@ -24,21 +25,23 @@ from .tiles import boundaries, meetings, whole_groups
 # A-Z become lower case, everything else parts words.
 LETTERS = bytes([c + 32 if 0x41 <= c <= 0x5A else c if 0x61 <= c <= 0x7A or c >= 0xC0 else 0x20 for c in range(256)])
 
-def _count_rows(min_chars: int, at_once: int = 500_000):
+
+def _count_rows(min_chars: int, at_once: int = 150_000):
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: Counter = Counter()
 
-        def counted() -> pd.DataFrame:
-            kept = [(w.decode("latin-1"), n) for w, n in counts.items() if len(w) >= min_chars]
-            return pd.DataFrame(kept, columns=["word", "n"])
+        def counted() -> Iterator[pd.DataFrame]:
+            items = ((w, n) for w, n in counts.items() if len(w) >= min_chars)
+            while part := list(itertools.islice(items, 20_000)):
+                yield pd.DataFrame({"word": [w.decode("latin-1") for w, _ in part], "n": [n for _, n in part]})
+            counts.clear()
 
         for batch in batches:
             for text in batch["text"]:
                 counts.update((text or "").encode("latin-1", "replace").translate(LETTERS).split())
                 if len(counts) >= at_once:
-                    yield counted()
-                    counts.clear()
-        yield counted()
+                    yield from counted()
+        yield from counted()
     return rows
 
 
