@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +33,11 @@ def utf8_bytes(text: Column) -> Column:
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
 
 
+def quoted(names: Iterable[str]) -> list[str]:
+    """Column names as Spark reads them literally, dots included."""
+    return [f"`{n.replace('`', '``')}`" for n in names]
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write a frame to a fresh folder under the shared checkpoint folder and
     read it back: later steps neither recompute it nor depend on the executors

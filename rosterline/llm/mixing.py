@@ -9,10 +9,12 @@ budget, after as many whole epochs as the budget holds.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .common import materialize, word_count
+from .common import materialize, quoted, word_count
 
 
 def source_targets(sizes: DataFrame, weights=(1, 2, 3), max_epochs: int = 3) -> DataFrame:
@@ -54,40 +56,44 @@ def mix(docs: DataFrame, weights=(1, 2, 3), max_epochs: int = 3, seed: int = 0,
 
     A null text has no words; a null source is a source of its own. Repeated
     rows stand next to each other in line. Input columns with the four names
-    are replaced. Documents beyond the budget have ``taken`` 0."""
+    are replaced. Documents beyond the budget have ``taken`` 0.
+
+    Sizes are read and summed up first, without the texts; whole rows then move once."""
     kept = [c for c in keep or docs.columns if c.lower() not in ("size", "source_size", "target", "taken")]
-    line = materialize(
-        docs.select(F.struct(*kept).alias("_row"), "source", word_count(F.col("text")).alias("size"),
-                    F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text")).alias("_key")), "sized")
-    targets = source_targets(line, weights, max_epochs)
+    key = F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text"))
+    sized = materialize(docs.select("source", word_count(F.col("text")).alias("size"), key.alias("_key")), "sized")
+    targets = source_targets(sized, weights, max_epochs)
 
-    # A source is cut by hash into even segments, each small enough to sort in
+    # Every source is cut by hash into even segments, each small enough to sort in
     # one task. Totals per segment, summed along the source, say how many words
     # stand before each segment.
+    segments = math.ceil(sized.count() / rows_per_segment) or 1
     share = F.shiftrightunsigned("_key", 11).cast("double") / F.lit(float(1 << 53))
-    of_source = targets.withColumnRenamed("source", "_source")
-    segment = F.floor(share * F.ceil(F.col("n_rows") / rows_per_segment))
-    placed = (line.join(of_source, F.col("source").eqNullSafe(F.col("_source")))
-              .withColumn("_segment", segment))
-    earlier = Window.partitionBy("_source").orderBy("_segment").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (placed.groupBy("_source", "_segment").agg(F.sum("size").alias("_words"))
-              .select(F.col("_source").alias("_s"), F.col("_segment").alias("_g"),
-                      F.coalesce(F.sum("_words").over(earlier), F.lit(0)).alias("_start")))
-    ahead = (Window.partitionBy("_source", "_segment").orderBy("_key", "_row")
-             .rowsBetween(Window.unboundedPreceding, -1))
+    place = [F.coalesce("source", F.lit("")).alias("_source"), F.col("source").isNull().alias("_none"),
+             F.floor(share * segments).alias("_segment")]
+    within = ["_source", "_none", "_segment"]
+    earlier = Window.partitionBy("_source", "_none").orderBy("_segment").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (sized.select("size", *place).groupBy(*within).agg(F.sum("size").alias("_words"))
+              .withColumn("_start", F.coalesce(F.sum("_words").over(earlier), F.lit(0))))
+    of_source = targets.select(*place[:2], "source_size", "target")
+    starts = materialize(starts.join(of_source, within[:2]).drop("_words"), "segments")
+
+    line = (docs.select(F.struct(*quoted(kept)).alias("_row"), "source", word_count(F.col("text")).alias("size"),
+                        key.alias("_key")).select("_row", "size", "_key", *place))
+    ahead = Window.partitionBy(*within).orderBy("_key").rowsBetween(Window.unboundedPreceding, -1)
     before = F.col("_start") + F.coalesce(F.sum("size").over(ahead), F.lit(0))
 
     budget = F.round("target").cast("long")
     epochs = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(F.lit(0))
     rest = budget - epochs * F.col("source_size")
     taken = epochs * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), rest - F.col("_before")))
-    return (placed.join(starts, F.col("_source").eqNullSafe(F.col("_s")) & (F.col("_segment") == F.col("_g")))
-            .withColumn("_before", before)
+    return (line.join(starts, within).withColumn("_before", before)
             .select("_row.*", "size", "source_size", "target", taken.cast("long").alias("taken")))
 
 
 def mixture_plan(docs: DataFrame) -> DataFrame:
-    """What the mix takes of every document, without the texts."""
+    """What the mix takes of every document, without the texts: one row for each
+    of ``docs``, repeated, null and empty ones included, as ``mix`` says."""
     return (mix(docs, keep=("doc_id", "source"))
             .select("doc_id", "size", "source_size", "target", "taken", "source"))
 
@@ -95,8 +101,9 @@ def mixture_plan(docs: DataFrame) -> DataFrame:
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: each document as often as it is taken, with the columns
     of ``docs``. The one document of a source that the budget cuts stays whole,
-    so a source may exceed its budget by less than one document."""
+    so a source may exceed its budget by less than one document. A mix is made of
+    words, so documents without any are not in it."""
     times = F.when(F.col("size") > 0, F.ceil(F.col("taken") / F.col("size"))).otherwise(F.lit(0)).cast("int")
-    taken = mix(docs.withColumn("_whole", F.struct(*docs.columns)), keep=("_whole",), **options)
+    taken = mix(docs.withColumn("_whole", F.struct(*quoted(docs.columns))), keep=("_whole",), **options)
     return (taken.select("_whole", F.explode(F.array_repeat(F.lit(0), times)).alias("_copy"))
             .select("_whole.*"))

@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import let, materialize, words
+from .common import let, materialize, quoted, words
 from .components import connected_components
 
 BANDS, ROWS = 64, 7  # finds a pair of similarity 0.8 but for three in ten million
@@ -237,4 +237,4 @@ def one_of_each_class(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """The documents with the least id of their class, all columns kept. Rows
     repeated under that id and rows without an id stay."""
     later = near_duplicate_classes(docs, similarity).where("doc_id <> class_id").select("doc_id")
-    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(later, "doc_id", "left_anti").select(quoted(docs.columns))

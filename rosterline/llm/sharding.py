@@ -18,7 +18,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .common import utf8_bytes
+from .common import quoted, utf8_bytes
 
 
 def shard_of(key: Column, n_shards: int, seed: int = 0) -> Column:
@@ -34,8 +34,8 @@ def shuffle_into_shards(docs: DataFrame, n_shards: int = 24, seed: int = 0,
     ``slot`` (the position in the shard, gapless from 0).
 
     Rows with equal ids share a shard and a bucket and get slots of their own;
-    null ids and texts are allowed. Any column names are allowed: the input's
-    columns travel inside a struct, and only an input column named ``shard`` or
+    null ids and texts are allowed. Any column names are allowed, but no maps, which
+    have no order: the input's columns travel inside a struct, and only an input column named ``shard`` or
     ``slot`` is replaced. The order is the same on every run over equal rows."""
     size = utf8_bytes(F.col("text")) + 8
     total = docs.agg(F.sum(size)).first()[0] or 0
@@ -46,7 +46,7 @@ def shuffle_into_shards(docs: DataFrame, n_shards: int = 24, seed: int = 0,
     # The text's hash spreads many rows of one id over the shard's buckets.
     part = F.pmod(F.xxhash64(F.lit(seed + 1), F.col("doc_id"), F.col("text")), F.lit(per_shard)).cast("int")
     kept = [c for c in docs.columns if c.lower() not in ("shard", "slot")]
-    rows = docs.select((shard * per_shard + part).alias("_bucket"), F.struct(*kept).alias("_row"))
+    rows = docs.select((shard * per_shard + part).alias("_bucket"), F.struct(*quoted(kept)).alias("_row"))
 
     # A fixed number of partitions and sorted groups make the random stream,
     # and so the order, the same when a lost task runs again.
@@ -73,7 +73,8 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 def shard_manifest(docs: DataFrame, n_shards: int = 24, seed: int = 0) -> DataFrame:
     """Where every document went: its size in bytes (UTF-8 text plus 8), the
     CRC-32 of its text, its shard and slot, and the shard it would have with
-    one shard more."""
+    one shard more. A null text counts as an empty one; rows with a null or repeated
+    id have a slot each."""
     text = F.coalesce(F.col("text"), F.lit(""))
     return (shuffle_into_shards(docs.select("doc_id", "text"), n_shards, seed)
             .select("doc_id", (utf8_bytes(F.col("text")) + 8).alias("size"),
