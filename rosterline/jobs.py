@@ -8,13 +8,14 @@ write under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterline.plans import audits, nightly, pipeline, reports, staging, tables
-from rosterline.schema import STORED_EVENT_COLUMNS
+from rosterline.plans import audits, disclosures, nightly, pipeline, provenance, reports, staging, tables
+from rosterline.schema import EVENT_FIELDS, STAGED_COLUMNS, STORED_EVENT_COLUMNS
 from rosterline.session import new_run_folder
 from rosterline.sinks.load import append_new, typed_events, upsert
 from rosterline.sinks.store import TableStore
@@ -26,10 +27,11 @@ SOURCE = "cme"
 THERAPEUTIC_AREA = "oncology"
 RUN_TIME = datetime(2025, 10, 1, tzinfo=timezone.utc)
 SPLIT_TIME = datetime(2024, 1, 1, tzinfo=timezone.utc)
+INSTITUTION_FIELDS = ["affiliation", "city", "state", "country"]
 
 
-def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return staging.stage(inputs.sheet_rows(spark, data_dir), SOURCE)
+def _staged(spark: SparkSession, data_dir: str, columns: Sequence[str] = STAGED_COLUMNS) -> DataFrame:
+    return staging.stage(inputs.sheet_rows(spark, data_dir), SOURCE, columns)
 
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,11 +76,11 @@ def canonical_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    return staging.event_keys(_staged(spark, data_dir), THERAPEUTIC_AREA)
+    return staging.event_keys(_staged(spark, data_dir, EVENT_FIELDS), THERAPEUTIC_AREA)
 
 
 def location_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    return staging.location_keys(_staged(spark, data_dir))
+    return staging.location_keys(_staged(spark, data_dir, INSTITUTION_FIELDS))
 
 
 def specialty_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,15 +145,16 @@ def hcp_specialization_as_written(spark: SparkSession, data_dir: str) -> DataFra
 # Audits ---------------------------------------------------------------------
 
 def merged_identity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.merged_identity_audit(_staged(spark, data_dir))
+    return audits.merged_identity_audit(
+        _staged(spark, data_dir, ["hcp_full_name", "hcp_first_name", "hcp_last_name", "source_id"]))
 
 
 def event_title_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.event_title_variants(_staged(spark, data_dir), THERAPEUTIC_AREA)
+    return audits.event_title_variants(_staged(spark, data_dir, EVENT_FIELDS), THERAPEUTIC_AREA)
 
 
 def institution_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.institution_spelling_variants(_staged(spark, data_dir))
+    return audits.institution_spelling_variants(_staged(spark, data_dir, INSTITUTION_FIELDS))
 
 
 def hash_part_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -402,7 +405,24 @@ def credential_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def npi_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.npi_crosswalk(_staged(spark, data_dir))
+    folder = f"{new_run_folder(spark, 'npi_crosswalk')}/pairs"
+    audits.provider_numbers(_staged(spark, data_dir, ["npi", "source_id"])).write.parquet(folder)
+    return audits.npi_crosswalk(spark.read.parquet(folder))
+
+
+def file_withdrawal_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = inputs.sheet_rows(spark, data_dir)
+    return provenance.file_withdrawal_impact(raw, SOURCE, THERAPEUTIC_AREA)
+
+
+def sponsor_tie_disclosures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each person's disclosed ties to the sponsors of activities they appear at."""
+    staged = _staged(spark, data_dir, [*EVENT_FIELDS, "source_id", "cme_disclosure"])
+    folder = new_run_folder(spark, "sponsor_tie_disclosures")
+    disclosures.appearances(staged, THERAPEUTIC_AREA).write.parquet(f"{folder}/appearances")
+    rows = spark.read.parquet(f"{folder}/appearances")
+    disclosures.named_sponsors(rows).write.parquet(f"{folder}/named")
+    return disclosures.sponsor_ties(rows, spark.read.parquet(f"{folder}/named"))
 
 
 def split_key_map(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -100,14 +100,18 @@ def contact_case_variants(contacts: DataFrame) -> DataFrame:
     return out.filter(F.col("_n") >= 2).select("source_id", "contact_lower", "contacts")
 
 
-def npi_crosswalk(staged: DataFrame) -> DataFrame:
+def provider_numbers(staged: DataFrame) -> DataFrame:
     """Every pair of provider number and person identity on staged rows, with
-    how many identities share the number and how many numbers the identity has:
-    people whom the name-based identity splits, and identities that may merge
-    people. Texts that are not a ten-digit number are ignored."""
+    its rows. Texts that are not a ten-digit number are ignored."""
     number = F.regexp_extract(strip("npi"), r"^([0-9]{10})(\.0)?\z", 1)
-    pairs = (staged.select(number.alias("npi"), "source_id").filter(F.col("npi") != "")
-             .groupBy("npi", "source_id").agg(F.count(F.lit(1)).alias("rows")))
+    return (staged.select(number.alias("npi"), "source_id").filter(F.col("npi") != "")
+            .groupBy("npi", "source_id").agg(F.count(F.lit(1)).alias("rows")))
+
+
+def npi_crosswalk(pairs: DataFrame) -> DataFrame:
+    """The pairs of ``provider_numbers`` with how many identities share the
+    number and how many numbers the identity has: people whom the name-based
+    identity splits, and identities that may merge people."""
     # Counted apart and joined back, so that one number or identity with very
     # many partners is not gathered in one task, as a window would.
     identities = pairs.groupBy("npi").agg(F.count(F.lit(1)).alias("identities"))

@@ -1,8 +1,8 @@
 """Nightly loads that continue stored tables, each taking only new files.
 
 Every file gets the number of the run that first saw it, kept in the store's
-table ``taken_files``. A loaded table's version carries the number of its run
-in the same commit as the rows. So a run that was stopped, or one table that
+table ``taken_files``. A loaded table carries the number of its run in the same
+commit as the rows. So a run that was stopped, or one table that
 failed, leaves older files due for the next run, and loading them again
 changes nothing in the tables that had them.
 """
@@ -33,9 +33,8 @@ def _take(store: TableStore, paths: DataFrame) -> tuple[DataFrame, int]:
     fresh = paths.distinct()
     if taken is not None:
         fresh = fresh.join(taken, "path", "left_anti")
-    fresh = fresh.withColumn("run", F.lit(run))
-    taken = store.write(TAKEN, fresh if taken is None else taken.unionByName(fresh), str(run))
-    return taken.filter(F.col("run") > finished).select("path"), run
+    store.commit({TAKEN: store.add(TAKEN, fresh.withColumn("run", F.lit(run)), note=str(run))})
+    return store.read(TAKEN).filter(F.col("run") > finished).select("path"), run
 
 
 def _stored_rows(store: TableStore) -> dict[str, int]:
@@ -56,6 +55,7 @@ def load_new_files(spark: SparkSession, files: DataFrame, sheet_rows: Callable[[
         report = pipeline.full_load(spark, sheet_rows(files.join(due, "path", "left_semi")), store, run_folder,
                                     run_time, source=source, therapeutic_area=therapeutic_area, note=str(run))
         built = {r["table_name"]: r["keys"] or 0 for r in report.collect() if r["status"] == "success"}
+        store.compact()
     after = _stored_rows(store)
     rows = []
     for name in LOAD_ORDER:
@@ -71,7 +71,6 @@ def decoded_once(spark: SparkSession, store: TableStore, folder: str) -> Callabl
     def read(files: DataFrame) -> DataFrame:
         workbooks.decode_workbooks(files).write.parquet(f"{folder}/decoded")
         decoded = spark.read.parquet(f"{folder}/decoded")
-        bad, known = workbooks.quarantine(decoded), store.read("quarantined_files")
-        store.write("quarantined_files", bad if known is None else known.unionByName(bad).distinct())
+        store.commit({"quarantined_files": store.add("quarantined_files", workbooks.quarantine(decoded), "path")})
         return workbooks.as_sheet_rows(workbooks.folder_scan(decoded))
     return read

@@ -65,3 +65,20 @@ def affiliation_id(affiliation="affiliation") -> Column:
 def profile_key(source: str, source_id_col="source_id") -> Column:
     """Profile key: lower(source), source_id."""
     return hash_key(F.lower(F.lit(source)), F.col(source_id_col))
+
+
+def membership_key(source: str) -> Column:
+    """Membership key: lower(source), source_id, member_of, designation (in lower
+    case already), year ?? 'None'."""
+    return hash_key(F.lower(F.lit(source)), F.col("source_id"), F.col("member_of"), F.col("designation"),
+                    part("year", "None"))
+
+
+def affiliation_link_key(source: str) -> Column:
+    """Person-institution link key: lower(source), source_id, affiliation_id ?? 'nan'."""
+    return hash_key(F.lower(F.lit(source)), F.col("source_id"), part("affiliation_id", "nan"))
+
+
+def attribute_key(source: str, *values: Column) -> Column:
+    """Key of a person's attribute: source, source_id, then the values."""
+    return hash_key(F.lit(source), F.col("source_id"), *values)

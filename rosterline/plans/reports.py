@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterline.functions.text import canonical_number_text, has_text
 from rosterline.operators.dedup import empty_if_null, sorted_distinct
 from rosterline.plans import recipes
-from rosterline.plans.staging import all_null, conform, missing_markers
-from rosterline.schema import KEPT_COLUMNS, STAGED_COLUMNS, TABLE_COLUMNS, TABLE_KEYS
+from rosterline.plans.staging import all_null, conform, missing_markers, row_digest
+from rosterline.schema import STAGED_COLUMNS, TABLE_COLUMNS, TABLE_KEYS
 
 RAW_COLUMN_COUNT = 27
 
@@ -165,21 +165,21 @@ def constraint_violations(stored_events: DataFrame, max_length: int = 255) -> Da
     """Rows of the activity table that break its declared rules: a null key
     (one row counting them), a repeated key (one row per key), or a key, area
     or sponsor longer than ``max_length`` characters (one row per value)."""
-    null_key = (stored_events.filter(F.col("transaction_id").isNull())
-                .agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 0)
-                .select(F.lit("null_key").alias("kind"), F.lit("transaction_id").alias("column_name"),
-                        F.lit(None).cast("string").alias("transaction_id"), "n"))
-    dup = (stored_events.filter(F.col("transaction_id").isNotNull())
-           .groupBy("transaction_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
-           .select(F.lit("duplicate_key").alias("kind"), F.lit("transaction_id").alias("column_name"),
-                   "transaction_id", "n"))
-    too_long = None
-    for c in ("transaction_id", "therapeutic_area", "sponsor"):
-        part = (stored_events.filter(F.char_length(c) > max_length)
-                .select(F.lit("too_long").alias("kind"), F.lit(c).alias("column_name"),
-                        "transaction_id", F.char_length(c).cast("bigint").alias("n")))
-        too_long = part if too_long is None else too_long.unionByName(part)
-    return null_key.unionByName(dup).unionByName(too_long)
+    def broken(kind: str, column: str, n) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), F.lit(column).alias("column_name"), n.cast("bigint").alias("n"))
+
+    key, n = F.col("transaction_id"), F.col("n")
+    long = F.filter(F.array(*[broken("too_long", c, F.char_length(c))
+                              for c in ("transaction_id", "therapeutic_area", "sponsor")]),
+                    lambda v: v["n"] > max_length)
+    # One aggregation by key finds all three kinds; only broken values are gathered.
+    keys = stored_events.groupBy(key).agg(
+        F.count(F.lit(1)).alias("n"), F.flatten(F.collect_list(F.when(F.size(long) > 0, long))).alias("long"))
+    counted = F.when(key.isNull(), F.array(broken("null_key", "transaction_id", n))).when(
+        n > 1, F.array(broken("duplicate_key", "transaction_id", n)))
+    return (keys.select(key, F.explode(F.concat(F.coalesce(counted, F.filter("long", lambda _: F.lit(False))), "long"))
+                        .alias("_v"))
+            .select("_v.kind", "_v.column_name", "transaction_id", "_v.n"))
 
 
 def utc_date(ts) -> F.Column:
@@ -214,19 +214,16 @@ def file_load_summary(raw: DataFrame) -> DataFrame:
     smaller row id, possibly in another file.
 
     Rows are first reduced to one per (combination, file) with partial
-    aggregation; only those reduced rows meet in the per-combination step,
-    so a combination repeated a million times costs one row per file."""
-    df = conform(missing_markers(raw))
-    ids = df.select("source_file", "row_id", *KEPT_COLUMNS).dropDuplicates(["row_id"])
-    per_file_combo = ids.groupBy("source_file", *KEPT_COLUMNS).agg(
+    aggregation, a digest standing for the row's texts; only those reduced rows meet
+    in the per-combination step, and blank ones only within their file."""
+    ids = conform(missing_markers(raw)).select(
+        "source_file", "row_id", row_digest().alias("combination"), has_text("hcp_full_name").alias("named"))
+    j = ids.dropDuplicates(["row_id"]).groupBy("source_file", "combination", "named").agg(
         F.min("row_id").alias("first_id"), F.count(F.lit(1)).alias("n_ids"))
-    # Each combination now has at most one row per file, so this window's
-    # partitions stay small however often a row was repeated.
-    w = Window.partitionBy(*KEPT_COLUMNS)
-    j = per_file_combo.withColumn("combo_first", F.min("first_id").over(w))
-    blank = all_null()
-    named = has_text("hcp_full_name")
-    holds_first = F.col("first_id") == F.col("combo_first")
+    same = Window.partitionBy(F.coalesce("combination", "source_file"))
+    blank, named = F.col("combination").isNull(), F.col("named")
+    j = j.withColumn("holds_first", F.col("first_id") == F.min("first_id").over(same))
+    holds_first = F.col("holds_first")
     j = j.select(
         "source_file", "n_ids",
         F.when(blank, F.col("n_ids")).otherwise(0).alias("blank"),

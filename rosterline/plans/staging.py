@@ -11,7 +11,9 @@ rows decoded straight from workbooks).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterline.functions import lists as list_fns
@@ -82,31 +84,43 @@ def distinct_sheet_rows(raw: DataFrame) -> DataFrame:
     return out.filter(~all_null()).select("row_id", *KEPT_COLUMNS, "copies")
 
 
-def _distinct_rows(raw: DataFrame) -> DataFrame:
-    df = conform(missing_markers(raw))
-    return distinct_keep_least(df, KEPT_COLUMNS, "row_id").filter(~all_null())
+def row_digest() -> Column:
+    """Equal for rows that agree in all kept columns, nulls included, and null for a blank row."""
+    # Null fields are left out of the JSON text, so null equals only null.
+    return F.when(~all_null(), F.sha2(F.to_json(F.struct(*KEPT_COLUMNS)), 256))
+
+
+def _distinct_rows(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The least row_id and ``columns`` of every distinct row but the blank one.
+
+    If some columns are not asked for, a digest stands for the whole row, so that
+    no biography travels for the sake of comparing rows."""
+    df = conform(missing_markers(raw)).filter(~all_null())
+    if set(columns) >= set(KEPT_COLUMNS):
+        return distinct_keep_least(df, KEPT_COLUMNS, "row_id")
+    return distinct_keep_least(df.withColumn("_row", row_digest()), ["_row", *columns], "row_id").drop("_row")
 
 
-def identify(rows: DataFrame, source: str) -> DataFrame:
+def identify(rows: DataFrame, source: str, keep: Sequence[str] = ()) -> DataFrame:
     """Canonical year and dedup id, name parts, source and person identity
-    for rows whose name holds text."""
-    df = rows.withColumns({
-        "year": canonical_number_text("year"),
-        "dedup_id": canonical_number_text("dedup_id"),
-    })
+    for rows whose name holds text. The year may be absent, and so may all
+    columns that the identity does not need. ``keep`` names further columns to keep."""
+    df = rows.withColumns({c: canonical_number_text(c) for c in ("year", "dedup_id") if c in rows.columns})
     df = df.withColumns(name_parts("hcp_full_name"))
     df = df.withColumns({"source": F.lit(source)})
     df = df.withColumn("source_id", recipes.source_id())
-    return df.select(*STAGED_COLUMNS)
+    return df.select(*[c for c in STAGED_COLUMNS if c in df.columns], *keep)
 
 
-def stage(raw: DataFrame, source: str = "cme") -> DataFrame:
-    """Staged rows: one per kept distinct sheet row that names a person."""
-    rows = _distinct_rows(raw).filter(has_text("hcp_full_name"))
-    return identify(rows, source)
+def stage(raw: DataFrame, source: str = "cme", columns: Sequence[str] = STAGED_COLUMNS) -> DataFrame:
+    """Staged rows: one per kept distinct sheet row that names a person, with
+    ``row_id`` and those of the staged ``columns`` that the caller needs."""
+    needed = [c for c in KEPT_COLUMNS if c in {*columns, "hcp_full_name", "dedup_id"}]
+    rows = identify(_distinct_rows(raw, needed).filter(has_text("hcp_full_name")), source)
+    return rows.select(*[c for c in STAGED_COLUMNS if c == "row_id" or c in columns])
 
 
-def identified_rows(raw: DataFrame, source: str = "cme") -> DataFrame:
+def identified_rows(raw: DataFrame, source: str = "cme", keep: Sequence[str] = ()) -> DataFrame:
     """Every named, non-blank raw row, identified as ``stage`` identifies
     rows, but without copy removal.
 
@@ -118,13 +132,14 @@ def identified_rows(raw: DataFrame, source: str = "cme") -> DataFrame:
     the shuffle of whole rows (biographies included); each table then
     shuffles only its own columns."""
     rows = conform(missing_markers(raw)).filter(~all_null() & has_text("hcp_full_name"))
-    return identify(rows, source)
+    return identify(rows, source, keep)
 
 
 def staging_rejects(raw: DataFrame) -> DataFrame:
     """Kept distinct rows that name no person: reason 'missing_name' for a
     null name, 'empty_name' for a white-space-only one."""
-    rows = _distinct_rows(raw).filter(~has_text("hcp_full_name"))
+    nameless = conform(missing_markers(raw)).filter(~has_text("hcp_full_name") & ~all_null())
+    rows = distinct_keep_least(nameless, KEPT_COLUMNS, "row_id")
     reason = F.when(F.col("hcp_full_name").isNull(), F.lit("missing_name")) \
               .otherwise(F.lit("empty_name"))
     return rows.select("row_id", reason.alias("reason"))

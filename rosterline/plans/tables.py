@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterline.functions.keys import hash_key, part
+from rosterline.functions.keys import part
 from rosterline.functions.lists import clean_item, clean_item_as_written, raw_items
 from rosterline.functions.names import name_parts_as_written
 from rosterline.functions.text import empty_to_null, fold, strip
@@ -85,9 +85,7 @@ def _membership_table(rows: DataFrame, source: str, therapeutic_area: str) -> Da
     df = _person_link(df, source).withColumns({
         "source": F.lit(source),
         "therapeutic_area": F.lit(therapeutic_area),
-        "transaction_id": hash_key(F.lower(F.lit(source)), F.col("source_id"),
-                                   F.col("member_of"), F.col("designation"),
-                                   part("year", "None")),
+        "transaction_id": recipes.membership_key(source),
     })
     return _finish(one_row_per_key(df, "transaction_id", TABLE_COLUMNS["hcp_membership"], "row_id"),
                    "hcp_membership")
@@ -144,8 +142,7 @@ def _affiliation_links(df: DataFrame, source: str) -> DataFrame:
     df = _person_link(df, source).withColumns({
         "source": F.lit(source),
         "reference": F.when(F.col("affiliation_id").isNotNull(), F.lit(source)),
-        "transaction_id": hash_key(F.lower(F.lit(source)), F.col("source_id"),
-                                   part("affiliation_id", "nan")),
+        "transaction_id": recipes.affiliation_link_key(source),
     })
     return _finish(one_row_per_key(df, "transaction_id", TABLE_COLUMNS["hcp_affiliation"], "row_id"),
                    "hcp_affiliation")
@@ -188,7 +185,7 @@ def _specialization(staged: DataFrame, source: str, cleaner) -> DataFrame:
     df = df.filter(F.col("specialization") != F.lit(""))
     df = _person_link(df, source).withColumns({
         "source": F.lit(source),
-        "transaction_id": hash_key(F.lit(source), F.col("source_id"), F.col("specialization")),
+        "transaction_id": recipes.attribute_key(source, F.col("specialization")),
     })
     return _finish(one_row_per_key(df, "transaction_id", TABLE_COLUMNS["hcp_specialization"], "row_id"),
                    "hcp_specialization")
@@ -215,8 +212,7 @@ def hcp_contact(staged: DataFrame, source: str = "cme") -> DataFrame:
     df = _person_link(df, source).withColumns({
         "source": F.lit(source),
         "contact_type": F.lit("email"),
-        "transaction_id": hash_key(F.lit(source), F.col("source_id"), F.lit("email"),
-                                   part("contact", "None")),
+        "transaction_id": recipes.attribute_key(source, F.lit("email"), part("contact", "None")),
     })
     return _finish(one_row_per_key(df, "transaction_id", TABLE_COLUMNS["hcp_contact"], "row_id"),
                    "hcp_contact")
@@ -229,8 +225,7 @@ def hcp_credential(staged: DataFrame, source: str = "cme") -> DataFrame:
         "row_id", "source_id", empty_to_null(fold("credential")).alias("credential"))
     df = _person_link(df, source).withColumns({
         "source": F.lit(source),
-        "transaction_id": hash_key(F.lit(source), F.col("source_id"),
-                                   part("credential", "none")),
+        "transaction_id": recipes.attribute_key(source, part("credential", "none")),
     })
     return _finish(one_row_per_key(df, "transaction_id", TABLE_COLUMNS["hcp_credential"], "row_id"),
                    "hcp_credential")
@@ -245,8 +240,7 @@ def hcp_add_features(staged: DataFrame, source: str = "cme") -> DataFrame:
         empty_to_null(fold("cme_disclosure")).alias("cme_disclosure"))
     df = _person_link(df, source).withColumns({
         "source": F.lit(source),
-        "transaction_id": hash_key(F.lit(source), F.col("source_id"),
-                                   part("overview", "none"), part("cme_disclosure", "none")),
+        "transaction_id": recipes.attribute_key(source, part("overview", "none"), part("cme_disclosure", "none")),
     })
     return _finish(one_row_per_key(df, "transaction_id", TABLE_COLUMNS["hcp_add_features"], "row_id"),
                    "hcp_add_features")

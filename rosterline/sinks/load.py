@@ -1,11 +1,8 @@
 """Keyed loads into a ``TableStore``: append-new and upsert.
 
-Plain Parquet has no ``MERGE``, so a load is expressed as set operations
-on the key: the stored rows whose key is not in the batch (a left anti
-join) plus the batch rows, written as the table's next version. Both sides
-are joined on the key only, so Spark shuffles key columns and the rows they
-carry once; adaptive execution broadcasts the key side when it measures
-small.
+Both write the batch alone, as a further part of the table. Appending reads only
+the stored keys, to leave out rows whose key is stored. An upsert reads nothing: the
+store takes the newest row of each key when the table is read.
 """
 
 from __future__ import annotations
@@ -35,44 +32,25 @@ def with_audit(df: DataFrame, run_time: datetime) -> DataFrame:
     return df.withColumns({"created_at": t, "updated_at": t})
 
 
-def appended(stored: DataFrame | None, batch: DataFrame, key: str) -> DataFrame:
-    """Stored rows unchanged plus batch rows whose key is not stored."""
-    if stored is None:
-        return batch
-    new = batch.join(stored.select(key), key, "left_anti").select(*stored.columns)
-    return stored.unionByName(new)
-
-
-def upserted(stored: DataFrame | None, batch: DataFrame, key: str,
-             run_time: datetime | None = None) -> DataFrame:
-    """Keyed upsert: batch keys replace or add rows, other stored rows stay,
-    nothing is deleted. With ``run_time``, rows carry ``created_at`` (kept
-    from the stored row when there is one) and ``updated_at`` (the run
-    time) and ``batch`` must not carry them."""
-    if run_time is not None:
-        t = F.lit(run_time).cast("timestamp")
-        columns = batch.columns
-        if stored is None:
-            return batch.withColumns({"created_at": t, "updated_at": t})
-        prior = stored.select(key, F.col("created_at").alias("_created"))
-        batch = (batch.join(prior, key, "left")
-                 .select(*columns, F.coalesce(F.col("_created"), t).alias("created_at"),
-                         t.alias("updated_at")))
-    if stored is None:
-        return batch
-    kept = stored.join(batch.select(key), key, "left_anti").select(*stored.columns)
-    return kept.unionByName(batch.select(*stored.columns))
+def unseen(store: TableStore, name: str, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of ``batch`` whose key the table does not have."""
+    stored = store.read(name)
+    return batch if stored is None else batch.join(stored.select(key), key, "left_anti").select(*stored.columns)
 
 
 def append_new(store: TableStore, name: str, batch: DataFrame, key: str,
                note: str | None = None) -> DataFrame:
     """Append unseen keys of ``batch`` to stored table ``name``; a rerun of
     the same batch adds nothing. ``note`` is committed with the rows."""
-    return store.write(name, appended(store.read(name), batch, key), note)
-
-
-def upsert(store: TableStore, name: str, batch: DataFrame, key: str,
-           run_time: datetime | None = None, note: str | None = None) -> DataFrame:
-    """Upsert ``batch`` into stored table ``name`` by ``key``; ``note`` is
-    committed with the rows."""
-    return store.write(name, upserted(store.read(name), batch, key, run_time), note)
+    store.commit({name: store.add(name, unseen(store, name, batch, key), note=note)})
+    return store.read(name)
+
+
+def upsert(store: TableStore, name: str, batch: DataFrame, key: str, run_time: datetime,
+           note: str | None = None) -> DataFrame:
+    """Upsert ``batch``, one row per ``key``, into stored table ``name``: its
+    rows are added or replace those of the same key, and nothing is deleted.
+    ``updated_at`` is the run time and ``created_at`` that of the key's first
+    run; ``note`` is committed with the rows."""
+    store.commit({name: store.add(name, with_audit(batch, run_time), key, note)})
+    return store.read(name)

@@ -1,24 +1,55 @@
-"""A folder of versioned Parquet tables.
-
-Each write of a table goes to a new version folder ``<root>/<table>/v<N>``.
-A version counts once the store has written its own marker, ``_COMMITTED``,
-after Spark's job has ended well, so it does not matter whether the cluster
-writes ``_SUCCESS`` files. The marker may carry a note, which is therefore
-committed together with the rows. Readers take the newest committed version. So a load never
-overwrites the version it reads from, a failed or stopped write leaves the
-previous version current, and a rerun simply writes the next version.
-Folders are listed through the Hadoop file system API, so the root may be
-any shared file system the cluster uses (HDFS, object stores, local disk).
+"""A folder of Parquet tables that loads add to.
+
+A load writes its rows of a table as one more part, ``<root>/<table>/part-<N>``,
+and never touches the parts before it. What a table consists of is said by the newest
+file in ``<root>/_commits``, which names the parts of every table. So a load of many
+tables becomes visible at once, with one small file; until then, and if it stops on
+the way, readers see all tables as they were.
+
+A table with a key keeps the newest row of each key: later parts replace rows of
+earlier ones when the table is read, and ``compact`` writes the outcome as one part.
+
+Folders are listed through the Hadoop file system API, so the root may be any
+shared file system the cluster uses. One load at a time may write to a store. Parts
+that no commit names any more can be deleted by hand.
 """
 
 from __future__ import annotations
 
+import functools
+import json
 import re
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_PART = re.compile(r"^part-(\d{8})$")
+_COMMIT = re.compile(r"^(\d{8})\.json$")
+FIRST_STORED = "created_at"
+
 
-_VERSION = re.compile(r"^v(\d{8})$")
-_MARKER = "_COMMITTED"
+@dataclass(frozen=True)
+class Table:
+    """Parts of a table, oldest first, the key by which later rows replace
+    earlier ones, if any, and a note that was committed with the rows."""
+    parts: tuple[int, ...] = ()
+    key: str | None = None
+    note: str = ""
+
+
+def newest_rows(parts: list[DataFrame], key: str) -> DataFrame:
+    """One row per key: that of the last part that has the key, but with the
+    time at which the key was first stored."""
+    columns = parts[0].columns
+    rows = functools.reduce(DataFrame.union, [p.select(*columns, F.lit(i).alias("_part")) for i, p in enumerate(parts)])
+    others = [c for c in columns if c != key]
+    found = [F.max_by(F.struct(*others), "_part").alias("_row")]
+    if FIRST_STORED in others:
+        found.append(F.min_by(FIRST_STORED, "_part").alias("_first"))
+    return rows.groupBy(key).agg(*found).select(
+        *[F.col(key) if c == key else F.col("_first").alias(c) if c == FIRST_STORED else F.col(f"_row.{c}")
+          for c in columns])
 
 
 class TableStore:
@@ -32,82 +63,97 @@ class TableStore:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
 
-    def exists(self, path: str) -> bool:
-        fs, p = self._fs_path(path)
-        return bool(fs.exists(p))
-
-    def list_names(self, path: str) -> list[str]:
-        fs, p = self._fs_path(path)
-        if not fs.exists(p):
-            return []
-        return [s.getPath().getName() for s in fs.listStatus(p)]
-
-    def _commit(self, version_path: str, note: str) -> None:
-        fs, p = self._fs_path(f"{version_path}/{_MARKER}")
-        out = fs.create(p, True)
-        out.write(bytearray(note.encode("utf-8")))
-        out.close()
-
-    # Versions ------------------------------------------------------------
-    def table_dir(self, name: str) -> str:
-        return f"{self.root}/{name}"
+    def _numbers(self, folder: str, pattern: re.Pattern) -> list[int]:
+        return sorted(int(m.group(1)) for n in self._names(folder) if (m := pattern.match(n)))
 
-    def versions(self, name: str) -> list[int]:
-        """Committed versions of a table, oldest first.
-
-        A write that failed leaves no data files and is passed over. Data files
-        without any marker mean that stored rows would silently vanish, so that
-        is an error when no version is committed."""
-        out, unmarked = [], []
-        for entry in self.list_names(self.table_dir(name)):
-            m = _VERSION.match(entry)
-            if m:
-                files = self.list_names(f"{self.table_dir(name)}/{entry}")
-                if _MARKER in files:
-                    out.append(int(m.group(1)))
-                elif any(not f.startswith(("_", ".")) for f in files):
-                    unmarked.append(entry)
-        if unmarked and not out:
-            raise RuntimeError(f"{self.table_dir(name)} holds rows but no committed version: {sorted(unmarked)}. "
-                               f"Add an empty {_MARKER} file to a complete version, or move the folder away")
-        return sorted(out)
-
-    def _version_path(self, name: str, version: int) -> str:
-        return f"{self.table_dir(name)}/v{version:08d}"
-
-    def current_path(self, name: str) -> str | None:
-        v = self.versions(name)
-        return self._version_path(name, v[-1]) if v else None
+    def _names(self, folder: str) -> list[str]:
+        fs, p = self._fs_path(f"{self.root}/{folder}")
+        return [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
 
-    def has(self, name: str) -> bool:
-        return self.current_path(name) is not None
+    def _part_path(self, name: str, part: int) -> str:
+        return f"{self.root}/{name}/part-{part:08d}"
 
-    def read(self, name: str) -> DataFrame | None:
-        """The newest committed version, or None when the table was never
-        written."""
-        path = self.current_path(name)
-        return self.spark.read.parquet(path) if path else None
-
-    def note(self, name: str) -> str:
-        """The note committed with the current version; empty without one."""
-        path = self.current_path(name)
-        if not path:
-            return ""
-        fs, p = self._fs_path(f"{path}/{_MARKER}")
+    # Commits ---------------------------------------------------------------
+    def tables(self) -> dict[str, Table]:
+        """All tables as the newest commit has them. Tables read from one such
+        view belong together, whatever is loaded meanwhile."""
+        commits = self._numbers("_commits", _COMMIT)
+        if not commits:
+            return {}
+        fs, p = self._fs_path(f"{self.root}/_commits/{commits[-1]:08d}.json")
         stream = fs.open(p)
         try:
-            return self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
         finally:
             stream.close()
+        return {n: Table(tuple(t["parts"]), t["key"], t["note"]) for n, t in json.loads(text).items()}
+
+    def commit(self, changes: dict[str, Table]) -> None:
+        """Make the changed tables visible, all at once."""
+        number = max(self._numbers("_commits", _COMMIT), default=0) + 1
+        tables = {n: asdict(t) for n, t in (self.tables() | changes).items()}
+        fs, draft = self._fs_path(f"{self.root}/_commits/.{number:08d}.draft")
+        out = fs.create(draft, True)
+        out.write(bytearray(json.dumps(tables).encode("utf-8")))
+        out.close()
+        _, final = self._fs_path(f"{self.root}/_commits/{number:08d}.json")
+        if fs.exists(final) or not fs.rename(draft, final):
+            raise RuntimeError(f"another load has committed to {self.root} meanwhile")
+
+    def add(self, name: str, rows: DataFrame, key: str | None = None, note: str | None = None) -> Table:
+        """Write ``rows`` as a further part of a table and return what the table
+        will be once that is committed. Without a note the present one is carried on."""
+        now = self.tables().get(name, Table())
+        part = max(self._numbers(name, _PART), default=0) + 1
+        rows.write.mode("error").parquet(self._part_path(name, part))
+        return Table((*now.parts, part), key or now.key, now.note if note is None else note)
+
+    def newest_part(self, name: str, table: Table) -> DataFrame:
+        """The rows that ``add`` wrote last, committed or not."""
+        return self.spark.read.parquet(self._part_path(name, table.parts[-1]))
+
+    # Tables ------------------------------------------------------------------
+    def versions(self, name: str) -> list[int]:
+        """Numbers of the parts that make up a table, oldest first."""
+        return list(self.tables().get(name, Table()).parts)
 
-    def write(self, name: str, df: DataFrame, note: str | None = None) -> DataFrame:
-        """Write ``df`` as the next version and return it read back. Without a
-        note the current version's note is carried on."""
-        if note is None:
-            note = self.note(name)
-        existing = [int(m.group(1)) for m in
-                    (_VERSION.match(e) for e in self.list_names(self.table_dir(name))) if m]
-        path = self._version_path(name, (max(existing) if existing else 0) + 1)
-        df.write.mode("error").parquet(path)
-        self._commit(path, note)
-        return self.spark.read.parquet(path)
+    def has(self, name: str) -> bool:
+        """Whether a table was ever stored. Rows that no load of this store has
+        written are an error, since the next load would pass them over in silence."""
+        if name in self.tables():
+            return True
+        if strange := sorted(n for n in self._names(name) if not n.startswith((".", "_")) and not _PART.match(n)):
+            raise RuntimeError(f"{self.root}/{name} holds rows but no committed version: {strange}. "
+                               "Store them with write(), or move the folder away")
+        return False
+
+    def note(self, name: str) -> str:
+        """The note committed with the newest rows; empty without one."""
+        return self.tables().get(name, Table()).note
+
+    def read(self, name: str, view: dict[str, Table] | None = None) -> DataFrame | None:
+        """A table's rows as of ``view`` or the newest commit, or None when it was
+        never stored."""
+        if view is None and not self.has(name):
+            return None
+        table = (self.tables() if view is None else view).get(name)
+        if table is None:
+            return None
+        parts = [self.spark.read.parquet(self._part_path(name, p)) for p in table.parts]
+        if table.key and len(parts) > 1:
+            return newest_rows(parts, table.key)
+        return functools.reduce(DataFrame.unionByName, parts)
+
+    def write(self, name: str, rows: DataFrame, note: str | None = None) -> DataFrame:
+        """Make ``rows`` the whole table and return it read back."""
+        table = self.add(name, rows, note=note)
+        self.commit({name: replace(table, parts=table.parts[-1:])})
+        return self.read(name)
+
+    def compact(self, most_parts: int = 16) -> list[str]:
+        """Write tables of more parts as one part each, and return their names."""
+        crowded = [n for n, t in self.tables().items() if len(t.parts) > most_parts]
+        tables = {n: self.add(n, self.read(n)) for n in crowded}
+        if tables:
+            self.commit({n: replace(t, parts=t.parts[-1:]) for n, t in tables.items()})
+        return crowded

@@ -1,13 +1,13 @@
 """Continuous ingest of activities from arriving sheet rows.
 
 A Structured Streaming query reads sheet rows as files land and, in each
-micro-batch (``foreachBatch``), stages them, computes activity keys and
-merges the keys not in the base activity table into an "added" table kept
-in a ``TableStore``. The merge keeps, per key, the row that landed first
-(ties: least row_id), so the result does not depend on how rows are cut
+micro-batch (``foreachBatch``), stages them, computes activity keys and adds
+those not in the base activity table to an "added" table kept in a ``TableStore``.
+A micro-batch writes its own activities only; a reader keeps, per key, the row that
+landed first (ties: least row_id), so the result does not depend on how rows are cut
 into micro-batches, on arrival order, or on replays: a replayed batch
-merges to the same rows. No watermark is set, so no row is dropped for
-arriving late; the state is the added table itself, one row per activity.
+adds the same rows. No watermark is set, so no row is dropped for
+arriving late; the state is the added table itself.
 
 The streaming checkpoint (offsets and commits) is the progress record: a
 restarted query with the same checkpoint neither skips nor repeats files.
@@ -50,11 +50,9 @@ def first_landed_events(rows: DataFrame, therapeutic_area: str) -> DataFrame:
         F.min_by("cols", "arrival").alias("cols"))
 
 
-def merge_first_landed(added: DataFrame | None, candidates: DataFrame) -> DataFrame:
-    """Union of the added table and new candidates, keeping per key the row
-    with the earliest arrival."""
-    both = candidates if added is None else added.unionByName(candidates)
-    return both.groupBy("transaction_id").agg(
+def merge_first_landed(added: DataFrame) -> DataFrame:
+    """Per key the row with the earliest arrival."""
+    return added.groupBy("transaction_id").agg(
         F.min("arrival").alias("arrival"),
         F.min_by("cols", "arrival").alias("cols"))
 
@@ -64,8 +62,9 @@ class EventIngest:
     ``foreachBatch`` function."""
 
     def __init__(self, spark: SparkSession, store: TableStore, base: DataFrame,
-                 therapeutic_area: str = "oncology"):
+                 therapeutic_area: str = "oncology", most_parts: int = 64):
         self.spark = spark
+        self.most_parts = most_parts
         self.store = store
         self.therapeutic_area = therapeutic_area
         if not store.has("base_events"):
@@ -75,7 +74,9 @@ class EventIngest:
         base_keys = self.store.read("base_events").select("transaction_id")
         candidates = first_landed_events(batch, self.therapeutic_area)
         candidates = candidates.join(base_keys, "transaction_id", "left_anti")
-        self.store.write("added_events", merge_first_landed(self.store.read("added_events"), candidates))
+        self.store.commit({"added_events": self.store.add("added_events", candidates)})
+        if len(self.store.versions("added_events")) > self.most_parts:
+            self.store.write("added_events", merge_first_landed(self.store.read("added_events")))
 
     def result(self) -> DataFrame:
         """The stored activity table: base rows unchanged plus added keys."""
@@ -83,7 +84,7 @@ class EventIngest:
         added = self.store.read("added_events")
         if added is None:
             return base
-        added = added.select("transaction_id", "cols.*").select(*EVENT_OUTPUT)
+        added = merge_first_landed(added).select("transaction_id", "cols.*").select(*EVENT_OUTPUT)
         return base.unionByName(added)
 
 

@@ -1,63 +1,45 @@
 """Restartable file-by-file load of activities.
 
-Roster files are loaded in order of landing time (then path). Each file is
-staged on its own, its activities are built and appended to the stored
-activity table (keys not yet stored only), and then the file is recorded in
-a progress table. Both writes go to new versions of ``TableStore`` tables,
-so a stop at any point leaves committed state only. A restarted run skips
-the recorded files; a file whose append was committed but not yet recorded
-is loaded again, which changes nothing, since append-new skips stored keys.
-
-``files_per_commit`` loads several consecutive files per Spark job (one
-append and one progress write per group) to cut job overhead when files
-are many and small; the result is the same for any group size, because
-within a group each key still takes its row from the first file holding
-it (ordering rows by file rank, then row_id).
+Roster files are loaded in order of landing time (then path). The activities of
+a file are appended to the stored activity table (keys not yet stored only), and
+the file to the table ``loaded_files``, with one commit. So a stop at any
+point leaves whole files stored, and a restarted run takes those that are missing.
+
+``files_per_commit`` loads several consecutive files at once, to cut overhead when
+files are many and small; the result is the same for any number, because each key
+still takes its row from the first file holding it (ordering rows by place of the
+file, then row_id).
 """
 
 from __future__ import annotations
 
-import json
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterline.plans import staging, tables
 from rosterline.schema import STORED_EVENT_COLUMNS
-from rosterline.sinks.load import append_new, typed_events
+from rosterline.session import new_run_folder
+from rosterline.sinks.load import typed_events, unseen
 from rosterline.sinks.store import TableStore
 
+LOADED = "loaded_files"
+
 
 class StopRequested(Exception):
     """Raised by ``load_files`` after ``stop_after`` files, to emulate a stop."""
 
 
-def file_order(raw: DataFrame) -> list[str]:
-    """Source files in load order (landing time, then path). Only the list
-    of file names reaches the driver."""
+def pending_files(raw: DataFrame, store: TableStore) -> DataFrame:
+    """``source_file`` and ``place`` of the files not loaded yet, in load order
+    (landing time, then path) from 0."""
     files = raw.groupBy("source_file").agg(F.min("landed_at").alias("landed_at"))
-    return [r.source_file for r in files.orderBy("landed_at", "source_file").collect()]
-
-
-def loaded_files(store: TableStore) -> set[str]:
-    """Files whose activities are stored: the note of the stored table's
-    current version, so rows and progress are one commit."""
-    return set(json.loads(store.note("cme_events") or "[]"))
-
-
-def _group_events(raw: DataFrame, files: list[str], source: str,
-                  therapeutic_area: str, run_time: datetime) -> DataFrame:
-    """Activities of a group of consecutive files in one job: each file is
-    staged on its own (copy removal scoped to the file), and each key takes
-    its row from the first file of the group holding it, least row_id
-    within that file."""
-    rank = F.array_position(F.array(*[F.lit(f) for f in files]), F.col("source_file"))
-    rows = raw.filter(F.col("source_file").isin(*files)).withColumn("row_id", F.struct(rank, "row_id"))
-    # Copy removal within a file never changes which row of the file comes
-    # first for a key, so identified rows stand in for per-file staging.
-    events = tables.cme_events(staging.identified_rows(rows, source), therapeutic_area)
-    return typed_events(events, run_time).select(*STORED_EVENT_COLUMNS)
+    loaded = store.read(LOADED)
+    if loaded is not None:
+        files = files.join(loaded, "source_file", "left_anti")
+    # One small row per file is all that one task sorts here.
+    return files.select("source_file", (F.row_number().over(Window.orderBy("landed_at", "source_file")) - 1).alias("place"))
 
 
 def load_files(spark: SparkSession, raw: DataFrame, store: TableStore, base: DataFrame,
@@ -68,15 +50,21 @@ def load_files(spark: SparkSession, raw: DataFrame, store: TableStore, base: Dat
     that many files have been loaded in this call."""
     if not store.has("cme_events"):
         store.write("cme_events", base.select(*STORED_EVENT_COLUMNS))
-    done = loaded_files(store)
-    pending = [f for f in file_order(raw) if f not in done]
-    loaded_now = 0
-    for i in range(0, len(pending), files_per_commit):
-        group = pending[i:i + files_per_commit]
-        events = _group_events(raw, group, source, therapeutic_area, run_time)
-        done |= set(group)
-        append_new(store, "cme_events", events, "transaction_id", note=json.dumps(sorted(done)))
-        loaded_now += len(group)
-        if stop_after is not None and loaded_now >= stop_after and i + files_per_commit < len(pending):
-            raise StopRequested(f"stopped after {loaded_now} files")
+    folder = f"{new_run_folder(spark, 'restart')}/pending"
+    pending_files(raw, store).write.parquet(folder)
+    pending = spark.read.parquet(folder)
+    n = pending.count()
+    for first in range(0, n, files_per_commit):
+        group = pending.filter(F.col("place").between(first, first + files_per_commit - 1))
+        # Copy removal within a file never changes which row of the file comes
+        # first for a key, so identified rows stand in for per-file staging.
+        rows = raw.join(group, "source_file").withColumn("row_id", F.struct("place", "row_id")).drop("place")
+        events = tables.cme_events(staging.identified_rows(rows, source), therapeutic_area)
+        events = typed_events(events, run_time).select(*STORED_EVENT_COLUMNS)
+        store.commit({"cme_events": store.add("cme_events", unseen(store, "cme_events", events, "transaction_id")),
+                      LOADED: store.add(LOADED, group.select("source_file"))})
+        store.compact()
+        loaded = min(first + files_per_commit, n)
+        if stop_after is not None and stop_after <= loaded < n:
+            raise StopRequested(f"stopped after {loaded} files")
     return store.read("cme_events")

@@ -27,7 +27,7 @@ def test_provider_numbers_show_split_and_merged_people(spark):
     staged = spark.createDataFrame(
         [("1234567890", "a"), (" 1234567890.0 ", "a"), ("1234567890", "b"), ("9999999999", "b"),
          ("123", "a"), ("12345678901", "a"), (None, "c"), ("n/a", "c")], "npi string, source_id string")
-    assert rows_of(audits.npi_crosswalk(staged)) == [
+    assert rows_of(audits.npi_crosswalk(audits.provider_numbers(staged))) == [
         ("1234567890", "a", 2, 2, 1), ("1234567890", "b", 1, 2, 2), ("9999999999", "b", 1, 1, 2)]
 
 

@@ -1,19 +1,25 @@
 """Loads that stop, continue, or meet damaged input."""
 
 import io
+import os
 import zipfile
+from datetime import datetime, timedelta, timezone
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from rosterline import jobs
 from rosterline.plans import reports
 from rosterline.sinks.jdbc import merge_statement
-from rosterline.sinks.load import append_new
+from rosterline.sinks.load import append_new, upsert
 from rosterline.sinks.store import TableStore
 from rosterline.sources.xlsx import UnreadableWorkbook, read_first_sheet
 from rosterline.streaming import restart
 
+T0 = datetime(2024, 1, 1, tzinfo=timezone.utc)
+T1 = datetime(2025, 10, 1, tzinfo=timezone.utc)
+
 
 def as_set(df):
     return {tuple(r) for r in df.collect()}
@@ -49,15 +55,16 @@ def test_stream_reads_a_table_of_many_files(spark, data_root, tmp_folder):
 def test_a_new_call_continues_a_stopped_load(spark, data_root, tmp_folder):
     folder = f"{data_root}/sf0.001"
     raw = spark.read.parquet(f"{folder}/cme_sheet_rows.parquet")
-    files = restart.file_order(raw)[:6]
+    first = restart.pending_files(raw, TableStore(spark, tmp_folder)).where("place < 6")
+    files = [r["source_file"] for r in first.orderBy("place").collect()]
     raw = raw.where(F.col("source_file").isin(files))
     base = spark.read.parquet(f"{folder}/cme_event_store.parquet")
     with pytest.raises(restart.StopRequested):
         restart.load_files(spark, raw, TableStore(spark, tmp_folder), base, jobs.RUN_TIME, stop_after=1)
     again = TableStore(spark, tmp_folder)
-    assert restart.loaded_files(again) == set(files[:1])
+    assert as_set(again.read(restart.LOADED)) == {(files[0],)}
     restart.load_files(spark, raw, again, base, jobs.RUN_TIME)
-    assert restart.loaded_files(again) == set(files)
+    assert as_set(again.read(restart.LOADED)) == {(f,) for f in files}
     assert again.versions("cme_events") == [*range(1, len(files) + 2)]  # the base and one commit a file
 
 
@@ -93,7 +100,62 @@ def test_audit_columns_are_left_to_the_database():
     assert statement.count("updated_at") == 1 and "created_at" not in statement
 
 
-def test_rows_that_name_no_person_are_stored_aside(spark, data_root, tmp_folder):
+def test_rejects_of_every_run_stay(spark, data_root, tmp_folder):
+    folder = f"{data_root}/sf0.001"
+    expected = as_set(jobs.staging_rejects(spark, folder))
+    later = jobs.RUN_TIME + timedelta(days=1)
+    jobs.cme_full_load(spark, folder, store_dir=tmp_folder)
+    jobs.cme_full_load(spark, folder, store_dir=tmp_folder, run_time=later)
+    stored = TableStore(spark, tmp_folder).read("staging_rejects")
+    for run_time in (jobs.RUN_TIME, later):
+        assert as_set(stored.where(F.col("run_time") == F.lit(run_time)).drop("run_time")) == expected
+    assert stored.count() == 2 * len(expected) > 0
+
+
+def written(folder, table):
+    """Rows in each part of a stored table, oldest first."""
+    parts = sorted(p for p in os.listdir(f"{folder}/{table}") if p.startswith("part-"))
+    return [pq.read_table(f"{folder}/{table}/{p}").num_rows for p in parts]
+
+
+def test_a_load_writes_its_own_rows_only(spark, tmp_folder):
+    store = TableStore(spark, tmp_folder)
+    many = spark.range(1000).selectExpr("string(id) k", "'old' v")
+    few = spark.range(990, 1005).selectExpr("string(id) k", "'new' v")
+    append_new(store, "a", many, "k")
+    assert append_new(store, "a", few, "k").where("v = 'new'").count() == 5
+    upsert(store, "u", many, "k", T0)
+    out = upsert(store, "u", few, "k", T1)
+    assert written(tmp_folder, "a") == [1000, 5] and written(tmp_folder, "u") == [1000, 15]
+    rows = as_set(out)
+    assert len(rows) == out.count() == 1005 and sum(r[1] == "new" for r in rows) == 15
+    # One part holds the same rows afterwards, and later loads go on from it.
+    assert sorted(store.compact(most_parts=1)) == ["a", "u"]
+    assert store.versions("u") == [3] and as_set(store.read("u")) == rows
+    again = upsert(store, "u", few, "k", T1)
+    assert as_set(again) == rows
+
+
+def test_tables_change_together(spark, tmp_folder):
+    store = TableStore(spark, tmp_folder)
+    one, two = (spark.createDataFrame([(i,)], "k int") for i in (1, 2))
+    store.commit({n: store.add(n, one) for n in "ab"})
+    view = store.tables()
+    added = {"a": store.add("a", two)}
+    assert as_set(store.read("a")) == {(1,)}  # written, but not committed yet
+    store.commit(added | {"b": store.add("b", two)})
+    assert as_set(store.read("a")) == as_set(store.read("b")) == {(1,), (2,)}
+    assert as_set(store.read("a", view)) == as_set(store.read("b", view)) == {(1,)}
+
+
+def test_a_stopped_load_leaves_all_tables_as_they_were(spark, data_root, tmp_folder, monkeypatch):
     folder = f"{data_root}/sf0.001"
     jobs.cme_full_load(spark, folder, store_dir=tmp_folder)
-    assert TableStore(spark, tmp_folder).read("staging_rejects").count() == jobs.staging_rejects(spark, folder).count()
+    before = TableStore(spark, tmp_folder).tables()
+
+    def stopped(self, changes):
+        raise KeyboardInterrupt
+    with monkeypatch.context() as stop, pytest.raises(KeyboardInterrupt):
+        stop.setattr(TableStore, "commit", stopped)
+        jobs.cme_full_load(spark, folder, store_dir=tmp_folder)
+    assert TableStore(spark, tmp_folder).tables() == before

@@ -27,6 +27,17 @@ def test_no_python_udf_or_cartesian_product(spark, data_root, name):
         assert op not in text, f"{name} plans {op}"
 
 
+@pytest.mark.parametrize("name", ["merged_identity_audit", "event_title_variants", "institution_spelling_variants",
+                                  "event_keys", "location_keys", "file_load_summary", "staging_rejects"])
+def test_biographies_stay_out_of_shuffles(spark, data_root, name):
+    df = getattr(jobs, name)(spark, f"{data_root}/sf0.001")
+    exchanges = [line for line in plan_text(df).split("\n") if "Exchange" in line]
+    keys = [line for line in plan_text(df).split("\n") if "Aggregate(keys=" in line]
+    assert exchanges and keys
+    if name != "staging_rejects":
+        assert not [line for line in keys + exchanges if "overview" in line or "cme_disclosure" in line]
+
+
 def test_scan_reads_only_needed_columns(spark, data_root):
     text = plan_text(jobs.late_file_report(spark, f"{data_root}/sf0.001"))
     schema = text[text.index("ReadSchema"):].split("\n")[0]
