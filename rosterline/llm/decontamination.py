@@ -4,8 +4,9 @@ The q-gram lemma: a text that holds an item of m characters with at most e
 edits shares at least m + 1 - q (e + 1) of its q-grams, all on neighbouring
 diagonals (text position minus item position). So the search counts shared
 q-grams in overlapping bands of diagonals, keeps the bands that reach the bound,
-and only there aligns item and text. The filter misses nothing; the alignment
-decides.
+and only there aligns item and text, on the diagonals that the edits can reach. The
+filter misses nothing; the alignment decides. Short items say little, so they must
+stand in the text as they are, between word borders.
 
 Texts are compared in lower case with white space runs as one space.
 """
@@ -21,6 +22,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .common import materialize, quoted
+
 Q = 8
 FOUND = "array<struct<item_id:long,start:int,end:int,edits:int>>"
 
@@ -46,42 +49,61 @@ def fold(text: str) -> tuple[np.ndarray, np.ndarray]:
     return c[at], at
 
 
-def qgrams(c: np.ndarray) -> np.ndarray:
-    h = np.zeros(max(0, len(c) - Q + 1), np.uint64)
-    for j in range(Q):
+def qgrams(c: np.ndarray, q: int = Q) -> np.ndarray:
+    h = np.zeros(max(0, len(c) - q + 1), np.uint64)
+    for j in range(q):
         h *= np.uint64(0x9E3779B97F4A7C15)
         h += c[j:j + len(h)]
     return h * np.uint64(0xD6E8FEB86659FD93)
 
 
-def align(item: np.ndarray, text: np.ndarray, budget: int) -> tuple[int, int, int] | None:
-    """Place (start, end) in ``text`` of the item with the fewest edits, and
-    their number; None above the budget. The diagonals of ``text`` are the band."""
-    width = np.arange(len(text) + 1)
-    cost, start = np.zeros(len(width), np.int64), width.copy()
-    for ch in item:
-        # One number holds cost and start, so the least cost brings its start along.
-        here = cost * (1 << 32) + start
-        step = np.concatenate([[1 << 62], here[:-1] + (text != ch) * (1 << 32)])
-        best = np.minimum(step, here + (1 << 32))
-        best = np.minimum.accumulate(best - width * (1 << 32)) + width * (1 << 32)
-        cost, start = best >> 32, best & 0xFFFFFFFF
-        if cost.min() > budget:
-            return None
-    end = int(cost.argmin())
-    return int(start[end]), end, int(cost[end])
+def align(item: np.ndarray, text: np.ndarray, first: int, diagonals: int) -> tuple[int, int, int]:
+    """The place (start, end) of the item with the fewest edits among the
+    alignments that keep to ``diagonals`` neighbouring diagonals of the text from
+    ``first`` on, and the number of edits."""
+    at = np.arange(first, first + diagonals + len(item))
+    # What lies outside the text equals nothing, and to skip it costs as much as to drop characters of the item.
+    inside = (at >= 0) & (at < len(text))
+    near = np.where(inside, text[at.clip(0, len(text) - 1)], np.uint32(0xFFFFFFFF))
+    edit, place = 1 << 32, np.arange(diagonals)
+    # One number holds cost and start, so the least cost brings its start along.
+    best = place.astype(np.int64)
+    for i, ch in enumerate(item):
+        step = best + (near[i:i + diagonals] != ch) * edit
+        step[:-1] = np.minimum(step[:-1], best[1:] + edit)
+        best = np.minimum.accumulate(step - place * edit) + place * edit
+    end = int((best >> 32).argmin())
+    start, end_at = first + int(best[end] & 0xFFFFFFFF), first + end + len(item)
+    return max(start, 0), min(end_at, len(text)), int(best[end] >> 32)
+
+
+def _is_word(c: np.ndarray, i: int) -> bool:
+    return 0 <= i < len(c) and chr(c[i]).isalnum()
+
+
+def _between_borders(c: np.ndarray, start: int, end: int) -> bool:
+    """Whether no word goes on across either end of a place."""
+    return not (_is_word(c, start - 1) and _is_word(c, start) or _is_word(c, end - 1) and _is_word(c, end))
 
 
 class ItemIndex:
-    """The q-grams of a bounded set of items."""
+    """The q-grams of a bounded set of items. Those under ``exact_below``
+    characters may have no edits and must stand between word borders."""
 
-    def __init__(self, items: list[tuple[int, str]], edit_rate: float):
+    def __init__(self, items: list[tuple[int, str]], edit_rate: float, exact_below: int = 32):
         self.ids = [i for i, _ in items]
         self.items = [fold(t.strip())[0] for _, t in items]
         lengths = np.array([len(c) for c in self.items])
         # Where the rate would allow so many edits that no shared q-gram is sure, fewer are allowed.
         self.budget = np.minimum((lengths * edit_rate).astype(int), (lengths // Q - 1).clip(0))
+        self.exact = lengths < exact_below
+        self.budget[self.exact] = 0
         self.bound = lengths + 1 - Q * (self.budget + 1)
+        # Items under q characters have no q-gram; they are looked for by their whole text, length by length.
+        self.tiny: dict[int, dict[int, list[int]]] = {}
+        for i in np.flatnonzero((lengths > 0) & (lengths < Q)):
+            n = int(lengths[i])
+            self.tiny.setdefault(n, {}).setdefault(int(qgrams(self.items[i], n)[0]), []).append(int(i))
         grams = [qgrams(c) for c in self.items]
         every = np.concatenate([*grams, np.zeros(0, np.uint64)])
         item = np.repeat(np.arange(len(items)), [len(g) for g in grams])
@@ -96,10 +118,25 @@ class ItemIndex:
     def search(self, text: str) -> list[tuple[int, int, int, int]]:
         """(item id, start, end, edits) of every item in the text, at its best place."""
         c, at = fold(text)
+        found = self._tiny_items(c)
         grams = qgrams(c)
         places = np.flatnonzero(self.seen[grams >> np.uint64(42)])
-        if not len(places) or not len(self.grams):
-            return []
+        if len(places) and len(self.grams):
+            self._long_items(c, grams, places, found)
+        return [(self.ids[i], int(at[s]), int(at[e - 1]) + 1, n) for i, (s, e, n) in sorted(found.items())]
+
+    def _tiny_items(self, c: np.ndarray) -> dict[int, tuple[int, int, int]]:
+        found: dict[int, tuple[int, int, int]] = {}
+        for n, items in self.tiny.items():
+            grams = qgrams(c, n)
+            for start in np.flatnonzero(np.isin(grams, np.fromiter(items, np.uint64, len(items)))).tolist():
+                for i in items[int(grams[start])]:
+                    if i not in found and (c[start:start + n] == self.items[i]).all() and _between_borders(c, start, start + n):
+                        found[i] = (start, start + n, 0)
+        return found
+
+    def _long_items(self, c: np.ndarray, grams: np.ndarray, places: np.ndarray,
+                    found: dict[int, tuple[int, int, int]]) -> None:
         which = np.searchsorted(self.grams, grams[places]).clip(max=len(self.grams) - 1)
         real = self.grams[which] == grams[places]
         places, which = places[real], which[real]
@@ -109,25 +146,22 @@ class ItemIndex:
         entry = np.repeat(self.first[which], many) + within
         item, diagonal = self.item[entry], np.repeat(places, many) - self.place[entry]
         width = self.budget[item] + 1
-        band = (diagonal + len(c) + 1_000_000) // width
+        band = (diagonal + 1_000_000_000) // width
         bands, counts = np.unique(np.concatenate([item << 40 | band, item << 40 | (band + 1)]), return_counts=True)
         items = bands >> 40
-        found: dict[int, tuple[int, int, int]] = {}
         for k in np.flatnonzero(counts >= self.bound[items]):
-            i = int(items[k])
+            i, budget = int(items[k]), int(self.budget[items[k]])
             if i in found and found[i][2] == 0:
                 continue
-            # The band covers diagonals from one band width below its own start.
-            low = (int(bands[k] & ((1 << 40) - 1)) - 1) * int(self.budget[i] + 1) - len(c) - 1_000_000
-            a = max(0, low - int(self.budget[i]))
-            b = low + 3 * int(self.budget[i] + 1) + len(self.items[i])
-            hit = align(self.items[i], c[a:b], int(self.budget[i]))
-            if hit and (i not in found or hit[2] < found[i][2]):
-                found[i] = (a + hit[0], a + hit[1], hit[2])
-        return [(self.ids[i], int(at[s]), int(at[e - 1]) + 1, n) for i, (s, e, n) in sorted(found.items())]
+            # A band is two widths of diagonals; edits can lead as far as the budget out of it.
+            first = (int(bands[k] & ((1 << 40) - 1)) - 1) * (budget + 1) - 1_000_000_000 - budget
+            start, end, edits = align(self.items[i], c, first, 4 * budget + 2)
+            if edits <= budget and (i not in found or edits < found[i][2]):
+                if not self.exact[i] or _between_borders(c, start, end):
+                    found[i] = (start, end, edits)
 
 
-def find_items(docs: DataFrame, items: DataFrame, edit_rate: float = 0.08, min_chars: int = 32,
+def find_items(docs: DataFrame, items: DataFrame, edit_rate: float = 0.08, exact_below: int = 32,
                block_chars: int = 4_000_000) -> DataFrame:
     """All rows and columns of ``docs`` plus ``found``: the items (``item_id``,
     ``text``) that the text holds, each with its best place in characters and
@@ -135,26 +169,29 @@ def find_items(docs: DataFrame, items: DataFrame, edit_rate: float = 0.08, min_c
 
     Items go out to the executors in blocks of about ``block_chars``
     characters, one pass over the texts for each, so any number of items fits. Items
-    shorter than ``min_chars`` say too little to tell a leak and are not looked
-    for. Null and empty texts hold nothing; an existing ``found`` is replaced."""
-    usable = items.where(F.length(F.trim("text")) >= min_chars).select("item_id", "text")
+    under ``exact_below`` characters are found as they stand only, between word
+    borders; blank and null ones are not looked for. Null and empty texts hold nothing;
+    an existing ``found`` is replaced. Repeated rows count each."""
+    usable = items.where(F.length(F.trim("text")) > 0).select("item_id", "text")
     blocks = max(1, math.ceil((usable.agg(F.sum(F.length("text"))).first()[0] or 0) / block_chars))
-    kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() != "found"]
-    found = []
+    kept = quoted(c for c in docs.columns if c.lower() != "found")
     for b in range(blocks):
         rows = usable.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == b).orderBy("item_id", "text").collect()
         shared = docs.sparkSession.sparkContext.broadcast([(r["item_id"], r["text"]) for r in rows])
-        found.append(_searcher(shared, edit_rate)("text"))
-    return docs.select(*kept, (F.concat(*found) if blocks > 1 else found[0]).alias("found"))
+        found = _searcher(shared, edit_rate, exact_below)("text")
+        if b:  # written in between, so that no task holds two blocks
+            docs, found = materialize(docs, "searched"), F.concat("found", found)
+        docs = docs.select(*kept, found.alias("found"))
+    return docs
 
 
-def _searcher(shared, edit_rate: float):
+def _searcher(shared, edit_rate: float, exact_below: int):
     indexes: list[ItemIndex] = []
 
     @F.pandas_udf(FOUND)
     def search(texts: pd.Series) -> pd.Series:
         if not indexes:
-            indexes.append(ItemIndex(shared.value, edit_rate))
+            indexes.append(ItemIndex(shared.value, edit_rate, exact_below))
         names = ("item_id", "start", "end", "edits")
         return pd.Series([[dict(zip(names, hit)) for hit in indexes[0].search(t)] if t else [] for t in texts],
                          dtype=object)
@@ -163,10 +200,11 @@ def _searcher(shared, edit_rate: float):
 
 
 def benchmark_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """One row per document and benchmark item found in it."""
+    """One row per document and benchmark item found in it, for each row of
+    ``docs``: repeated ones repeat, null and empty texts have none."""
     return find_items(docs.select("doc_id", "text"), items).select("doc_id", F.inline("found"))
 
 
 def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item."""
+    """The documents that hold no benchmark item, those without text included."""
     return find_items(docs, items).where(F.size("found") == 0).drop("found")

@@ -19,9 +19,11 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .common import materialize
+
 UNDETERMINED = "und"
 FAMILIES = {
     "germanic": ("en", "de", "nl", "sv", "da", "no", "is"),
@@ -140,21 +142,24 @@ class LanguageModel:
 
 
 def fit(labelled: DataFrame, per_language: int = 500, families=FAMILIES) -> LanguageModel:
-    """Fit on about ``per_language`` texts of each language, drawn by a hash of
-    the text. Rows without text or language are left out. Features are made on
-    the executors; the session's driver gets 16 KB for each drawn text."""
-    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("text", "lang")
-    counts = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
-    if not counts:
+    """Fit on up to ``per_language`` different texts of each language, those with
+    the least hashes; copies count once, so every language is learned. Rows without
+    text or language are left out. Features are made on the executors; the session's
+    driver gets 16 KB for each drawn text and never more than the limit."""
+    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
+        "text", "lang", F.xxhash64("text").alias("_hash"))
+    least = Window.partitionBy("lang").orderBy("_hash")
+    chosen = materialize(usable.select("lang", "_hash").distinct().withColumn("_place", F.row_number().over(least))
+                         .where(F.col("_place") <= per_language).drop("_place"), "sample")
+    if chosen.isEmpty():
         return LanguageModel(np.zeros((0, DIMENSIONS), np.float32), np.array([], dtype=object), families)
-    share = F.create_map(*[F.lit(v) for lang, n in counts.items() for v in (lang, min(1.0, per_language / n))])
-    place = F.shiftrightunsigned(F.xxhash64("text"), 11) / F.lit(float(1 << 53))
 
     def vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             yield pd.DataFrame({"lang": b["lang"], "x": [r.tobytes() for r in features(b["text"].tolist())]})
 
-    drawn = (usable.where(place < F.element_at(share, F.col("lang"))).mapInPandas(vectors, "lang string, x binary")
+    drawn = (usable.join(chosen, ["lang", "_hash"]).groupBy("lang", "_hash").agg(F.min("text").alias("text"))
+             .mapInPandas(vectors, "lang string, x binary")
              .toPandas().sort_values(["lang", "x"]))
     x = np.frombuffer(b"".join(drawn["x"]), np.float32).reshape(-1, DIMENSIONS)
     return LanguageModel(x, drawn["lang"].to_numpy(dtype=object), families)

@@ -8,15 +8,15 @@ all training documents.
 Words at or above one in ``FREQUENT_SHARE`` tokens can number no more than that,
 so their counts go to every task. Rarer words look up their counts by a join, in
 which, being rare, none is a hot key. Learners start alike, each reads its part of
-the training documents, and the mean of their parameters is the model.
+the training documents, and the mean of their parameters is the model or the start of
+the next round.
 """
 
 from __future__ import annotations
 
 import math
-import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -94,76 +94,79 @@ class Vocabulary:
         return codes
 
 
-def _learner(shared, block: int = 4_000_000):
-    """Each task reads its documents once from the common start and returns its parameters."""
+def _encoded_rows(shared):
+    """Each text read once: its symbols, what its frequent words add to the
+    scores, and its rare words, whose counts are not known here."""
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         vocabulary = shared.value
-        p, read, held = network.initial(vocabulary.symbol_counts, CLASSES), 0, []
-        for batch in batches:
-            held.extend(vocabulary.encode(tokens(t)) for t in batch["text"])
-            if sum(map(len, held)) >= block:
-                network.train(p, np.concatenate(held))
-                read, held = read + sum(map(len, held)), []
-        if held:
-            network.train(p, np.concatenate(held))
-            read += sum(map(len, held))
-        if read:
-            flat = np.concatenate([p[n].reshape(-1) for n in sorted(p)]).astype(np.float64)
-            yield pd.DataFrame({"i": np.arange(len(flat)), "weighted": flat * read, "weight": float(read)})
-    return rows
-
-
-def learn(training: DataFrame, vocabulary: Vocabulary) -> network.Parameters:
-    shared = training.sparkSession.sparkContext.broadcast(vocabulary)
-    mean = (training.select("text").mapInPandas(_learner(shared), "i int, weighted double, weight double")
-            .groupBy("i").agg((F.sum("weighted") / F.sum("weight")).alias("value")).toPandas().sort_values("i"))
-    p, at = network.initial(vocabulary.symbol_counts, CLASSES), 0
-    for n in sorted(p) if len(mean) else ():
-        p[n] = mean["value"].to_numpy(np.float32)[at:at + p[n].size].reshape(p[n].shape)
-        at += p[n].size
-    return p
-
-
-def _score_rows(shared):
-    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        vocabulary, p = shared.value
         closes = CLOSE in vocabulary.counts
         log_of = _Lookup({w: math.log10(n + 1) for w, n in vocabulary.counts.items()}, 0.0)
         # By symbol; what a symbol stands for alone is no part of the others.
         listed = np.array([0.0, 0.0, *(log_of[w] for w in vocabulary.symbols)])
         for batch in batches:
             for i in range(0, len(batch), 2000):
-                part, out, documents = batch.iloc[i:i + 2000], [], []
+                part, out = batch.iloc[i:i + 2000], []
                 for text in part["text"]:
                     words = tokens(text)
                     codes = vocabulary.encode(words)
-                    documents.append(codes)
+                    rare = Counter(w for w in words if w not in log_of)
                     known = math.fsum(map(log_of.__getitem__, words))
-                    out.append((zlib.crc32((text or "").encode("utf-8")), len(words) + 1,
-                                sum(map(log_of.__contains__, words)) + closes, known + log_of[CLOSE],
-                                known - listed[codes].sum() - int((codes == OTHER).sum()) * vocabulary.others))
-                frame = pd.DataFrame(out, columns=["crc", "n_tokens", "n_frequent", "base", "others"])
+                    out.append((codes.tobytes(), len(codes), len(words) - rare.total() + closes, known + log_of[CLOSE],
+                                known - listed[codes].sum() - int((codes == OTHER).sum()) * vocabulary.others,
+                                list(rare.keys()), list(rare.values())))
+                frame = pd.DataFrame(out, columns=["codes", "n_tokens", "n_frequent", "base", "others", "rare", "times"])
                 frame.insert(0, "doc_id", part["doc_id"].to_numpy())
-                frame["network"] = network.log_likelihoods(p, documents) / math.log(10)
                 yield frame
     return rows
 
 
-def _rare_rows(shared):
-    """(doc_id, crc, word, n) of words that are not frequent, and one row with n = 0 for the text itself."""
+def _symbols(codes: Iterable[bytes]) -> list[np.ndarray]:
+    return [np.frombuffer(c, np.int16) for c in codes]
+
+
+def _learner(shared):
+    """Each task reads its documents from the common start and returns its parameters."""
+    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        p = {n: v.copy() for n, v in shared.value.items()}
+        held = [c for batch in batches for c in _symbols(batch["codes"])]
+        if held:
+            symbols = np.concatenate(held)
+            network.train(p, symbols)
+            flat = np.concatenate([p[n].reshape(-1) for n in sorted(p)]).astype(np.float64)
+            yield pd.DataFrame({"i": np.arange(len(flat)), "weighted": flat * len(symbols), "weight": float(len(symbols))})
+    return rows
+
+
+def learn(training: DataFrame, vocabulary: Vocabulary, rounds: int = 3, learner_tokens: int = 1_500_000) -> network.Parameters:
+    """Parameters learned from all of ``training`` (``row`` and ``codes``), each text once.
+
+    The texts are dealt by hash into rounds, and those of a round to learners of
+    about ``learner_tokens`` tokens each, however the input is partitioned. A round
+    starts from the mean of the one before. A small collection has one learner and
+    one round."""
+    learners = max(1, math.ceil(vocabulary.n_tokens / learner_tokens))
+    rounds = min(rounds, learners)
+    context = training.sparkSession.sparkContext
+    p = network.initial(vocabulary.symbol_counts, CLASSES)
+    for number in range(rounds):
+        own = training.where(F.pmod(F.xxhash64(F.lit(1), "row"), F.lit(rounds)) == number).select("row", "codes")
+        mean = (own.repartition(math.ceil(learners / rounds), "row").select("codes")
+                .mapInPandas(_learner(context.broadcast(p)), "i int, weighted double, weight double")
+                .groupBy("i").agg((F.sum("weighted") / F.sum("weight")).alias("value")).toPandas().sort_values("i"))
+        at = 0
+        for n in sorted(p) if len(mean) else ():
+            p[n] = mean["value"].to_numpy(np.float32)[at:at + p[n].size].reshape(p[n].shape)
+            at += p[n].size
+    return p
+
+
+def _score_rows(shared):
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frequent = shared.value[0].counts
         for batch in batches:
             for i in range(0, len(batch), 2000):
-                ids, crcs, words, numbers = [], [], [], []
-                for doc, text in zip(batch["doc_id"].iloc[i:i + 2000], batch["text"].iloc[i:i + 2000]):
-                    rare, crc = Counter(w for w in tokens(text) if w not in frequent), zlib.crc32((text or "").encode("utf-8"))
-                    rare[b" %d" % crc] = 0  # no word has a space; each text has its own, so they spread
-                    ids.extend([doc] * len(rare))
-                    crcs.extend([crc] * len(rare))
-                    words.extend(rare.keys())
-                    numbers.extend(rare.values())
-                yield pd.DataFrame({"doc_id": ids, "crc": crcs, "word": words, "n": numbers})
+                part = batch.iloc[i:i + 2000]
+                logs = network.log_likelihoods(shared.value, _symbols(part["codes"])) / math.log(10)
+                yield part.drop(columns="codes").assign(network=logs)
     return rows
 
 
@@ -183,22 +186,23 @@ def score_documents(docs: DataFrame) -> DataFrame:
     n_words, n_tokens = counts.agg(F.count(F.lit(1)), F.coalesce(F.sum("c"), F.lit(0))).first()
     frequent = (F.col("c") * FREQUENT_SHARE >= n_tokens) | (F.col("word") == F.lit(CLOSE))
     vocabulary = Vocabulary([(bytes(r["word"]), r["c"]) for r in counts.where(frequent).collect()], n_tokens, n_words)
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, learn(training, vocabulary)))
-
+    context = docs.sparkSession.sparkContext
     id_type = dict(docs.dtypes)["doc_id"]
-    scored = texts.mapInPandas(_score_rows(shared), f"doc_id {id_type}, crc long, n_tokens long, n_frequent long, "
-                                                    "base double, others double, network double")
-    rare = (texts.mapInPandas(_rare_rows(shared), f"doc_id {id_type}, crc long, word binary, n int")
-            .join(counts.where(~frequent), "word", "left")
-            .groupBy(F.col("doc_id").alias("_id"), F.col("crc").alias("_crc"))
-            .agg(F.sum(F.when(F.col("n") == 0, 1)).alias("rows"),
-                 F.sum(F.when(F.col("c").isNotNull(), F.col("n"))).alias("known"),
-                 F.sum(F.col("n") * F.log10(F.coalesce("c", F.lit(0)) + 1)).alias("logs")))
-    both = scored.join(rare, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("crc") == F.col("_crc")))
-    logs = F.coalesce(F.col("logs"), F.lit(0.0)) / F.col("rows")
-    return both.select(
+    sums = "n_tokens long, n_frequent long, base double, others double"
+    encoded = texts.mapInPandas(_encoded_rows(context.broadcast(vocabulary)),
+                                f"doc_id {id_type}, codes binary, {sums}, rare array<binary>, times array<int>")
+    encoded = materialize(encoded.withColumn("row", F.monotonically_increasing_id()), "encoded")
+    p = learn(encoded.where(~held_out(F.col("doc_id"))), vocabulary)
+
+    scored = (encoded.select("row", "doc_id", "n_tokens", "n_frequent", "base", "others", "codes")
+              .mapInPandas(_score_rows(context.broadcast(p)), f"row long, doc_id {id_type}, {sums}, network double"))
+    rare = (encoded.select("row", F.inline(F.arrays_zip(F.col("rare").alias("word"), F.col("times").alias("n"))))
+            .join(counts.where(~frequent), "word")
+            .groupBy("row").agg(F.sum("n").alias("known"), F.sum(F.col("n") * F.log10(F.col("c") + 1)).alias("logs")))
+    logs = F.coalesce("logs", F.lit(0.0))
+    return scored.join(rare, "row", "left").select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "n_tokens",
-        (F.col("n_frequent") + F.coalesce(F.col("known") / F.col("rows"), F.lit(0))).cast("long").alias("n_known"),
+        (F.col("n_frequent") + F.coalesce("known", F.lit(0))).cast("long").alias("n_known"),
         F.lit(n_tokens).cast("long").alias("train_tokens"),
         (F.col("base") + logs - F.col("n_tokens") * math.log10(n_tokens + n_words + 1)).alias("base_score"),
         (F.col("network") + F.col("others") + logs).alias("score"))

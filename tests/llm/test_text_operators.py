@@ -124,7 +124,9 @@ def test_benchmark_items_are_found_with_edits(spark, docs, rows, nothing):
     table = spark.createDataFrame([*items.items(), (7, None), (8, "the")], "item_id long, text string")
     more = docs.select("doc_id", "text").union(spark.createDataFrame(planted, "doc_id long, text string"))
     found = decontamination.benchmark_leaks(more, table).collect()
-    assert {(r["doc_id"], r["item_id"]) for r in found} == {(200 + i, i) for i in items}
+    word = {i for i, text, *_ in [*rows, *planted] if re.search(r"\bthe\b", (text or "").lower())}
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(200 + i, i) for i in items} | {(i, 8) for i in word}
+    table, found = table.where("item_id <> 8"), [r for r in found if r["item_id"] != 8]
     texts = dict(planted)
     for r in found:
         assert texts[r["doc_id"]][r["start"]:r["end"]].split()[3:] == edited[r["item_id"]].split()[3:]
@@ -135,6 +137,66 @@ def test_benchmark_items_are_found_with_edits(spark, docs, rows, nothing):
     assert decontamination.benchmark_leaks(docs, table.limit(0)).count() == 0
 
 
+def test_short_items_stand_between_word_borders(spark):
+    # Invented questions and texts.
+    items = {1: "What is 2+2? Answer: four", 2: "zebra", 3: "a b", 4: "(x)", 5: " ", 6: None, 7: "is that so? yes it is"}
+    texts = {1: "They ask: WHAT is 2+2?  Answer: four.", 2: "What is 2+2? Answer: fourteen", 3: "zebras, and a zebra", 4: "zebras",
+             5: "ba b a bc", 6: "f(x)=a b", 7: "", 8: None, 9: "a b", 10: "is that so? yes it iss; is that so? yes it is"}
+    found = decontamination.benchmark_leaks(spark.createDataFrame(list(texts.items()), "doc_id long, text string"),
+                                            spark.createDataFrame(list(items.items()), "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(1, 1), (3, 2), (6, 3), (6, 4), (9, 3), (10, 7)}
+
+
+def least_edits(item, text):
+    """The fewest edits that turn the item into some part of the text."""
+    row = [0] * (len(text) + 1)
+    for i, ch in enumerate(item, 1):
+        before, row = row, [i]
+        for j, other in enumerate(text, 1):
+            row.append(min(before[j - 1] + (ch != other), before[j] + 1, row[-1] + 1))
+    return min(row)
+
+
+def test_search_equals_a_plain_aligner():
+    rng = random.Random(6)
+    items = [(i, sentence(rng, n=rng.randint(8, 25))) for i in range(12)]
+    index = decontamination.ItemIndex(items, 0.08)
+    for _ in range(60):
+        i, text = rng.choice(items)
+        inside = list(text)
+        for _ in range(rng.randint(0, 12)):
+            at = rng.randrange(len(inside))
+            inside[at:at + rng.randint(0, 1)] = rng.choice(["", "#", "##"])
+        whole = sentence(rng, n=rng.randint(0, 9)) + " " * rng.randint(0, 1) + "".join(inside) + sentence(rng, n=rng.randint(0, 9))
+        folded = "".join(map(chr, decontamination.fold(whole)[0]))
+        expected = {}
+        for k, (name, item) in enumerate(items):
+            edits = least_edits("".join(map(chr, index.items[k])), folded)
+            if edits <= index.budget[k] and not index.exact[k]:
+                expected[name] = edits
+        assert {n: e for n, _, _, e in index.search(whole) if not index.exact[n]} == expected
+
+
+def test_a_language_made_of_copies_is_learned(spark):
+    rng = random.Random(8)
+    rows = [(sentence(rng, "en"), "en") for _ in range(60)] + [(sentence(rng, "de"), "de")] * 60
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    assert set(language_id.fit(docs, per_language=3).families.classes) <= {"en", "de", *language_id.FAMILIES}
+    model = language_id.fit(docs, per_language=3)
+    assert set(model.predict([sentence(rng, "de"), sentence(rng, "en")])[0]) == {"de", "en"}
+
+
+def test_learning_does_not_depend_on_partitions(spark):
+    rng = random.Random(4)
+    pairs = {w: rng.choice("der und sch keit ung ein ö lich".split()) for w in "the and ing tion of ed er th".split()}
+    docs = [(i, " ".join(f"{w} {pairs[w]}" for w in rng.choices(list(pairs), k=60))) for i in range(300)]
+    gains = []
+    for n in (1, 16):
+        frame = spark.createDataFrame(docs, "doc_id long, text string").repartition(n)
+        gains.append(language_model.score_documents(frame).where("held_out").agg(F.sum(F.col("score") - F.col("base_score"))).first()[0])
+    assert min(gains) > 0 and max(gains) < 1.2 * min(gains)
+
+
 def test_every_participant_becomes_the_assistant(spark):
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", "Hello"), (1, 3, "ann", None),
              (1, 300, "bob", "Bye"), (2, 0, None, "nobody"), (3, 0, "ann", "x"), (3, 0, "ann", "x")]  # invented chat
