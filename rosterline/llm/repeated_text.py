@@ -12,9 +12,11 @@ each byte dozens of times, so the work narrows first:
 3. Suffix sorting. Contexts that meet are sorted deep-shallow; neighbours that
    agree in ``length`` bytes are repeats, and the least id keeps its copy.
 
-A passage that very many documents share gives anchors with as many contexts. These
-are dealt into parts of bounded size. Each part names its distinct windows with
-their least ids and is sorted together with what other parts have below them.
+Inside a passage that very many documents share, contexts are equal. They arrive in
+order, so all but the first are settled as they pass, and only different contexts of
+an anchor are held: those where the passage begins and ends. Equal windows have their
+anchor at the same place, so windows are sorted one such place at a time, which needs
+about 300 bytes for each context held.
 
 Texts are compared byte by byte; hashes only choose what meets.
 """
@@ -22,11 +24,11 @@ Texts are compared byte by byte; hashes only choose what meets.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .common import materialize
@@ -83,109 +85,92 @@ def _anchor_rows(length: int):
     return rows
 
 
-def part_of(doc: int, at: np.ndarray, parts: np.ndarray) -> np.ndarray:
-    """Which of its anchor's parts each place of a document belongs to."""
-    return ((int(doc) * 0x9E3779B97F4A7C15 % 2 ** 64 >> 33) + at) % parts
-
-
 def _context_rows(length: int):
-    """A place is its position and, from bit 31 on, how many parts its anchor has besides the first."""
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for i in range(0, len(batch), 200):
-                out: tuple[list, list, list, list, list] = ([], [], [], [], [])
-                for doc, text, places in zip(*(batch[c].iloc[i:i + 200] for c in ("doc_id", "text", "places"))):
-                    data, codes = _bytes(text), np.asarray(places, np.int64)
-                    at, parts = codes % 2 ** 31, codes // 2 ** 31 + 1
+                anchors_of, docs, places, contexts = [], [], [], []
+                for doc, text, at in zip(*(batch[c].iloc[i:i + 200] for c in ("doc_id", "text", "places"))):
+                    data, at = _bytes(text), np.asarray(at, np.int64)
+                    anchors_of.append(anchor_hashes(data)[at].view(np.int64))
+                    docs.append(np.full(len(at), doc))
+                    places.append(at.astype(np.int32))
                     starts = np.maximum(at + ANCHOR - length, 0)
-                    out[0].append(anchor_hashes(data)[at].view(np.int64))
-                    out[1].append(np.full(len(at), doc))
-                    out[2].append(starts.astype(np.int32))
-                    out[3].extend(data[a:b] for a, b in zip(starts.tolist(), (at + length).tolist()))
-                    out[4].append(part_of(doc, at, parts))
-                yield pd.DataFrame({"anchor": np.concatenate(out[0]), "doc_id": np.concatenate(out[1]),
-                                    "start": np.concatenate(out[2]), "context": out[3],
-                                    "part": np.concatenate(out[4])})
+                    contexts.extend(data[a:b] for a, b in zip(starts.tolist(), (at + length).tolist()))
+                yield pd.DataFrame({"anchor": np.concatenate(anchors_of), "doc_id": np.concatenate(docs),
+                                    "at": np.concatenate(places), "context": contexts})
     return rows
 
 
+def _starts(at: np.ndarray, length: int) -> np.ndarray:
+    """Where contexts start in their texts, by the places of their anchors."""
+    return np.maximum(at.astype(np.int64) + ANCHOR - length, 0)
+
+
 def repeated_spans(group: pd.DataFrame, length: int) -> pd.DataFrame:
     """Spans (doc_id, start, end) of the repeats among contexts (anchor,
-    doc_id, start, context)."""
-    # Equal contexts count once, with the least id that has them.
-    which, contexts = pd.factorize(group["context"])
-    docs, starts = group["doc_id"].to_numpy(), group["start"].to_numpy()
-    first = np.full(len(contexts), np.iinfo(np.int64).max)
-    np.minimum.at(first, which, docs)
+    doc_id, at, context) of whole anchors."""
+    # A context that is alone with its anchor has nothing to agree with.
+    _, anchor, many = np.unique(group["anchor"].to_numpy(), return_inverse=True, return_counts=True)
+    group = group[many[anchor] > 1]
+    if not len(group):
+        return pd.DataFrame({"doc_id": [], "start": [], "end": []}, dtype=np.int64)
+    docs, at, contexts = group["doc_id"].to_numpy(), group["at"].to_numpy().astype(np.int64), group["context"]
     data = np.frombuffer(b"".join(contexts), np.uint8)
-    sizes = np.array([len(c) for c in contexts])
-    begins = np.cumsum(sizes) - sizes
-    windows = np.maximum(sizes - length + 1, 0)
-    of = np.repeat(np.arange(len(contexts)), windows)
-    offset = np.arange(len(of)) - np.repeat(np.cumsum(windows) - windows, windows)
-    least = first[of]
-    # A context that is alone with its anchor has nothing else to agree with.
-    anchor_of = np.zeros(len(contexts), np.int64)
-    anchor_of[which] = group["anchor"].to_numpy()
-    _, inverse, many = np.unique(anchor_of, return_inverse=True, return_counts=True)
-    sort = np.flatnonzero((many[inverse] > 1)[of])
-    if len(sort):
-        order, same = sort_suffixes(data, (begins[of] + offset)[sort], length)
-        edges = np.flatnonzero(np.append(True, same[1:] != same[:-1]))
-        lowest = np.minimum.reduceat(least[sort][order], edges)
-        least[sort[order]] = np.repeat(lowest, np.diff(np.append(edges, len(order))))
-    # Windows of each row, repeated where a smaller id has the same.
-    rows = np.repeat(np.arange(len(group)), windows[which])
-    within = np.arange(len(rows)) - np.repeat(np.cumsum(windows[which]) - windows[which], windows[which])
-    repeated = least[(np.cumsum(windows) - windows)[which[rows]] + within] < docs[rows]
-    rows, within = rows[repeated], within[repeated]
-    opens = np.append(True, (rows[1:] != rows[:-1]) | (within[1:] != within[:-1] + 1))[:len(rows)]
-    closes = np.append(opens[1:], True)[:len(rows)]
-    return pd.DataFrame({"doc_id": docs[rows[opens]], "start": starts[rows[opens]] + within[opens],
-                         "end": starts[rows[closes]] + within[closes] + length})
+    sizes = contexts.map(len).to_numpy(np.int64)
+    begins, starts = np.cumsum(sizes) - sizes, _starts(at, length)
+    repeated = np.zeros((len(group), length - ANCHOR + 1), bool)
+    for place in range(repeated.shape[1]):
+        first = at + place - (length - ANCHOR) - starts
+        rows = np.flatnonzero((first >= 0) & (first + length <= sizes))
+        if len(rows):
+            order, same = sort_suffixes(data, (begins + first)[rows], length)
+            rows = rows[order]
+            edges = np.flatnonzero(np.append(True, same[1:] != same[:-1]))
+            least = np.minimum.reduceat(docs[rows], edges)
+            repeated[rows, place] = np.repeat(least, np.diff(np.append(edges, len(rows)))) < docs[rows]
+    # Neighbouring repeats are one span.
+    edge = np.diff(np.pad(repeated, ((0, 0), (1, 1))).astype(np.int8), axis=1)
+    rows, opens = np.nonzero(edge == 1)
+    closes = np.nonzero(edge == -1)[1]
+    shift = at[rows] - (length - ANCHOR)
+    return pd.DataFrame({"doc_id": docs[rows], "start": shift + opens, "end": shift + closes - 1 + length})
 
 
 def _span_rows(length: int, together: int = 60_000):
-    """Contexts arrive sorted by anchor; those of an anchor are looked at together."""
+    """Contexts arrive in order of anchor, context and id."""
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[pd.DataFrame] = []
+        last = None
         for batch in batches:
-            held.append(batch)
-            if sum(map(len, held)) >= together:
+            if not len(batch):
+                continue
+            block = batch if last is None else pd.concat([last, batch], ignore_index=True)
+            anchor, context, docs = (block[c].to_numpy() for c in ("anchor", "context", "doc_id"))
+            new = np.append(True, (anchor[1:] != anchor[:-1]) | (context[1:] != context[:-1]))
+            least = docs[np.flatnonzero(new)[np.cumsum(new) - 1]]
+            # A smaller id has the whole context, if it is long enough to hold a window.
+            copies = docs > least
+            found = block[copies & (block["context"].map(len).to_numpy() >= length)]
+            starts = _starts(found["at"].to_numpy(), length)
+            yield pd.DataFrame({"doc_id": found["doc_id"].to_numpy(), "start": starts,
+                                "end": starts + found["context"].map(len).to_numpy(np.int64)})
+            # The first of the last run goes on into the next batch, where its copies may follow.
+            first = int(np.flatnonzero(new)[-1])
+            last = block.iloc[first:first + 1]
+            copies[first] = True
+            if not copies.all():
+                held.append(block[~copies])
+            if sum(map(len, held)) >= together and held[0]["anchor"].iloc[0] != anchor[-1]:
                 block = pd.concat(held, ignore_index=True)
-                last = int(np.searchsorted(block["anchor"].to_numpy(), block["anchor"].iloc[-1]))
-                if last:
-                    yield repeated_spans(block.iloc[:last].reset_index(drop=True), length)
-                held = [block.iloc[last:]]
-        if held and sum(map(len, held)):
-            yield repeated_spans(pd.concat(held, ignore_index=True), length)
+                whole = int(np.searchsorted(block["anchor"].to_numpy(), anchor[-1]))
+                yield repeated_spans(block.iloc[:whole], length)
+                held = [block.iloc[whole:]] if whole < len(block) else []
+        if last is not None:
+            yield repeated_spans(pd.concat([*held, last], ignore_index=True), length)
     return rows
 
 
-def _window_rows(length: int):
-    """The distinct windows of a part's contexts, each with the least id that has it."""
-    def rows(group: pd.DataFrame) -> pd.DataFrame:
-        ids, windows = [], []
-        for doc, context in zip(group["doc_id"].to_numpy(), group["context"]):
-            n = max(len(context) - length + 1, 0)
-            ids.append(np.full(n, doc))
-            windows.extend(context[i:i + length] for i in range(n))
-        least = pd.DataFrame({"context": windows, "doc_id": np.concatenate(ids)}).groupby("context", as_index=False).min()
-        return least.assign(anchor=group["anchor"].iloc[0], part=group["part"].iloc[0])
-    return rows
-
-
-def _spans_by_parts(parted: DataFrame, length: int) -> DataFrame:
-    columns = "anchor long, part long, doc_id long, context binary"
-    windows = parted.groupBy("anchor", "part").applyInPandas(_window_rows(length), columns)
-    # A window is here once for each part that has it, however many documents do.
-    below = (windows.withColumn("least", F.min("doc_id").over(Window.partitionBy("anchor", "context")))
-             .where("least < doc_id")
-             .select("anchor", F.col("least").alias("doc_id"), F.lit(0).alias("start"), "context", "part"))
-    return (parted.unionByName(below).groupBy("anchor", "part")
-            .applyInPandas(lambda group: repeated_spans(group, length), "doc_id long, start int, end int"))
-
-
 def _cut_rows(length: int):
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -205,7 +190,7 @@ def _cut_rows(length: int):
     return rows
 
 
-def remove_repeats(docs: DataFrame, length: int = 50, part_rows: int = 10_000) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     """One row per document: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans``
     (maximal removed runs), ``kept_sha256`` and ``kept``, the remaining bytes.
 
@@ -213,8 +198,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, part_rows: int = 10_000) -
     input, not on what is left, and never cross documents; texts under
     ``length`` bytes stay whole. Rows that share an id are one document's: they
     do not repeat one another, and spans found in one apply to each. Other
-    columns are ignored. An anchor with more than ``part_rows`` contexts is
-    worked on in parts; the result is the same."""
+    columns are ignored."""
     texts = docs.select("doc_id", "text")
     # Of equal texts all but the first go whole and take no further part.
     digests = texts.select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"))
@@ -225,20 +209,13 @@ def remove_repeats(docs: DataFrame, length: int = 50, part_rows: int = 10_000) -
     meeting = Window.partitionBy("anchor")
     shared = (texts.mapInPandas(_anchor_rows(length), "anchor long, doc_id long, at int")
               .withColumn("low", F.min("doc_id").over(meeting)).withColumn("high", F.max("doc_id").over(meeting))
-              .withColumn("n", F.count(F.lit(1)).over(meeting)).where("low < high")
-              .select("doc_id", (F.col("at") + F.floor((F.col("n") - 1) / part_rows) * 2 ** 31).alias("at")))
-    places = (shared.groupBy("doc_id").agg(F.sort_array(F.collect_set("at")).alias("places"))
-              .join(copies, "doc_id", "left_anti"))
-    places = materialize(places, "places")
-
-    def contexts(chosen: Callable[[Column], Column]) -> DataFrame:
-        return (places.select("doc_id", F.filter("places", chosen).alias("places")).where(F.size("places") > 0).join(texts, "doc_id")
-                .mapInPandas(_context_rows(length), "anchor long, doc_id long, start int, context binary, part long"))
-
-    spans = (contexts(lambda at: at < 2 ** 31).drop("part").repartition("anchor").sortWithinPartitions("anchor")
+              .where("low < high"))
+    places = materialize(shared.groupBy("doc_id").agg(F.sort_array(F.collect_set("at")).alias("places"))
+                         .join(copies, "doc_id", "left_anti"), "places")
+    spans = (places.join(texts, "doc_id")
+             .mapInPandas(_context_rows(length), "anchor long, doc_id long, at int, context binary")
+             .repartition("anchor").sortWithinPartitions("anchor", "context", "doc_id")
              .mapInPandas(_span_rows(length), "doc_id long, start int, end int"))
-    crowded = materialize(contexts(lambda at: at >= 2 ** 31), "crowded")
-    spans = spans.unionByName(_spans_by_parts(crowded, length))
     of_document = materialize(spans.distinct().groupBy("doc_id").agg(
         F.collect_list(F.array("start", "end")).alias("spans")), "spans")
     return (texts.join(of_document, "doc_id", "left")

@@ -236,9 +236,14 @@ def test_suffixes_are_sorted(alphabet):
     assert all((a == b) == (g == h) for (a, b), (g, h) in zip(itertools.pairwise(keys), itertools.pairwise(group)))
 
 
-@pytest.mark.parametrize("part_rows", [10_000, 3])
-def test_repeated_text_is_removed(docs, rows, nothing, part_rows):
-    found = {r["doc_id"]: r for r in repeated_text.remove_repeats(docs, part_rows=part_rows).collect()}
+@pytest.mark.parametrize("rows_per_batch,together", [(10_000, 60_000), (7, 5)])
+def test_repeated_text_is_removed(spark, docs, rows, nothing, monkeypatch, rows_per_batch, together):
+    # Small batches cut anchors, and runs of equal contexts, in many places.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows_per_batch))
+    span_rows = repeated_text._span_rows
+    monkeypatch.setattr(repeated_text, "_span_rows", lambda length: span_rows(length, together))
+    found = {r["doc_id"]: r for r in repeated_text.remove_repeats(docs).collect()}
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     first = {}
     for i, text, *_ in sorted(rows, key=lambda r: r[0]):
         data = (text or "").encode()
@@ -252,11 +257,6 @@ def test_repeated_text_is_removed(docs, rows, nothing, part_rows):
     assert repeated_text.remove_repeats(nothing).count() == 0
 
 
-def test_no_part_holds_a_whole_crowded_anchor():
-    parts = np.concatenate([repeated_text.part_of(doc, np.array([7]), np.array([40])) for doc in range(4000)])
-    sizes = np.bincount(parts, minlength=40)
-    assert len(sizes) == 40 and sizes.max() < 200
-
 
 def test_quality_measures_and_verdicts(docs, rows, nothing):
     found = {r["doc_id"]: r for r in quality_rules.judge(docs).collect()}
