@@ -140,7 +140,7 @@ def _learner(shared):
 def learn(training: DataFrame, vocabulary: Vocabulary, rounds: int = 3, learner_tokens: int = 1_500_000) -> network.Parameters:
     """Parameters learned from all of ``training`` (``row`` and ``codes``), each text once.
 
-    The texts are dealt by hash into rounds, and those of a round to learners of
+    The texts are dealt by hash into rounds, and those of a round evenly to learners of
     about ``learner_tokens`` tokens each, however the input is partitioned. A round
     starts from the mean of the one before. A small collection has one learner and
     one round."""
@@ -149,8 +149,8 @@ def learn(training: DataFrame, vocabulary: Vocabulary, rounds: int = 3, learner_
     context = training.sparkSession.sparkContext
     p = network.initial(vocabulary.symbol_counts, CLASSES)
     for number in range(rounds):
-        own = training.where(F.pmod(F.xxhash64(F.lit(1), "row"), F.lit(rounds)) == number).select("row", "codes")
-        mean = (own.repartition(math.ceil(learners / rounds), "row").select("codes")
+        own = training.where(F.pmod(F.xxhash64(F.lit(1), "row"), F.lit(rounds)) == number)
+        mean = (own.select("codes").repartition(math.ceil(learners / rounds))
                 .mapInPandas(_learner(context.broadcast(p)), "i int, weighted double, weight double")
                 .groupBy("i").agg((F.sum("weighted") / F.sum("weight")).alias("value")).toPandas().sort_values("i"))
         at = 0
