@@ -14,8 +14,9 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterline.plans import audits, disclosures, nightly, pipeline, provenance, reports, staging, tables
-from rosterline.schema import EVENT_FIELDS, STAGED_COLUMNS, STORED_EVENT_COLUMNS
+from rosterline.plans import (audits, disclosures, faculty, nightly, pipeline, provenance, reports, staging, summaries,
+                              tables)
+from rosterline.schema import EVENT_FIELDS, LOAD_ORDER, STAGED_COLUMNS, STORED_EVENT_COLUMNS
 from rosterline.session import new_run_folder
 from rosterline.sinks.load import append_new, typed_events, upsert
 from rosterline.sinks.store import TableStore
@@ -283,18 +284,33 @@ def cme_full_load(spark: SparkSession, data_dir: str, store_dir: str | None = No
                               source=source, therapeutic_area=therapeutic_area)
 
 
-def incremental_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    store, folder = _store(spark, "incremental_full_load")
+def _load_in_two_runs(spark: SparkSession, data_dir: str, job: str) -> tuple[TableStore, dict]:
+    """The rows landed before ``SPLIT_TIME`` and the others, loaded by two runs into
+    one store; with it the view of its tables between the runs."""
+    store, folder = _store(spark, job)
     raw = inputs.sheet_rows(spark, data_dir)
     events = inputs.event_store(spark, data_dir)
     pipeline.full_load(spark, raw.filter(F.col("landed_at") < F.lit(SPLIT_TIME)), store,
                        f"{folder}/run1", SPLIT_TIME, stored_events=events,
                        source=SOURCE, therapeutic_area=THERAPEUTIC_AREA)
+    between = store.tables()
     pipeline.full_load(spark, raw.filter(F.col("landed_at") >= F.lit(SPLIT_TIME)), store,
                        f"{folder}/run2", RUN_TIME, source=SOURCE, therapeutic_area=THERAPEUTIC_AREA)
+    return store, between
+
+
+def incremental_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    store, _ = _load_in_two_runs(spark, data_dir, "incremental_full_load")
     return pipeline.stored_row_counts(spark, store)
 
 
+def directory_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the second of two loads added to the directory, for systems that follow it."""
+    store, between = _load_in_two_runs(spark, data_dir, "directory_change_feed")
+    before, after = ({n: store.read(n, view) for n in LOAD_ORDER} for view in (between, store.tables()))
+    return reports.directory_changes(before, after)
+
+
 # Workbooks ------------------------------------------------------------------
 
 def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -440,3 +456,31 @@ def institution_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
     reports.numbered_activities(t["hcp_membership"]).write.parquet(folder)
     return reports.institution_headcount(t["affiliation_master"], t["hcp_affiliation"], t["hcp_membership"],
                                          spark.read.parquet(folder))
+
+
+def _landed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Identified rows, copies included, with their landing time."""
+    return staging.identified_rows(inputs.sheet_rows(spark, data_dir), SOURCE, keep=("landed_at",))
+
+
+def series_faculty_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = _rows(spark, data_dir)
+    return faculty.series_faculty_turnover(tables.cme_events(rows, THERAPEUTIC_AREA),
+                                           tables.hcp_membership(rows, SOURCE, THERAPEUTIC_AREA))
+
+
+def topic_experts(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = _rows(spark, data_dir)
+    return faculty.topic_experts(tables.cme_events(rows, THERAPEUTIC_AREA),
+                                 tables.hcp_membership(rows, SOURCE, THERAPEUTIC_AREA), tables.hcp_profile(rows, SOURCE))
+
+
+def current_contact_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
+    return faculty.current_contact_sheet(_landed_rows(spark, data_dir))
+
+
+def landing_span_counts(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """With ``store_dir`` the summaries of earlier loads count too."""
+    store, _ = _store(spark, "landing_span_counts", store_dir)
+    summaries.add_summaries(store, _landed_rows(spark, data_dir), THERAPEUTIC_AREA)
+    return summaries.span_counts(store.read(summaries.TABLE))

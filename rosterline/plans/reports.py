@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
@@ -33,6 +34,18 @@ def event_roster(events: DataFrame, profiles: DataFrame, memberships: DataFrame)
                       "hcp_first_name", "hcp_last_name", "designation")
 
 
+def directory_values(t: Mapping[str, DataFrame]) -> DataFrame:
+    """Distinct ``source_id``, ``kind`` and ``value`` of all that the directory
+    lists or counts: specialties (s), credentials (c), contacts (e), institution
+    ids (a) and activities (m)."""
+    columns = [("hcp_specialization", "s", "specialization"), ("hcp_credential", "c", "credential"),
+               ("hcp_contact", "e", "contact"), ("hcp_affiliation", "a", "affiliation_id"),
+               ("hcp_membership", "m", "member_of")]
+    parts = [t[name].select("source_id", F.lit(kind).alias("kind"), F.col(column).alias("value"))
+             for name, kind, column in columns]
+    return functools.reduce(DataFrame.unionByName, parts).filter(F.col("value").isNotNull()).distinct()
+
+
 def hcp_directory(t: Mapping[str, DataFrame]) -> DataFrame:
     """One denormalised row per professional: sorted distinct specialties,
     credentials, contacts and institution ids, and the number of distinct
@@ -41,22 +54,7 @@ def hcp_directory(t: Mapping[str, DataFrame]) -> DataFrame:
     The child tables are stacked into one (source_id, kind, value) frame
     and aggregated once per person, then joined to the profiles one-to-one,
     instead of four one-to-many joins that would multiply rows."""
-    parts = [
-        t["hcp_specialization"].select("source_id", F.lit("s").alias("kind"),
-                                       F.col("specialization").alias("value")),
-        t["hcp_credential"].select("source_id", F.lit("c").alias("kind"),
-                                   F.col("credential").alias("value")),
-        t["hcp_contact"].select("source_id", F.lit("e").alias("kind"),
-                                F.col("contact").alias("value")),
-        t["hcp_affiliation"].select("source_id", F.lit("a").alias("kind"),
-                                    F.col("affiliation_id").alias("value")),
-        t["hcp_membership"].select("source_id", F.lit("m").alias("kind"),
-                                   F.col("member_of").alias("value")),
-    ]
-    long = parts[0]
-    for p in parts[1:]:
-        long = long.unionByName(p)
-    long = long.filter(F.col("value").isNotNull()).distinct()
+    long = directory_values(t)
 
     def of(kind):
         return F.when(F.col("kind") == kind, F.col("value"))
@@ -76,6 +74,27 @@ def hcp_directory(t: Mapping[str, DataFrame]) -> DataFrame:
         F.coalesce(F.col("activities"), F.lit(0)).cast("bigint").alias("activities"))
 
 
+def directory_changes(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame]) -> DataFrame:
+    """What the directory of the tables ``after`` holds and that of ``before`` did
+    not, one row per person with anything new. All of a new person is new, even if
+    that is only the name. Values that have gone are not reported."""
+    def entries(t: Mapping[str, DataFrame], old: bool) -> DataFrame:
+        people = t["hcp_profile"].select("source_id", F.lit("p").alias("kind"), F.lit("").alias("value"))
+        return directory_values(t).unionByName(people).withColumn("old", F.lit(old))
+
+    added = (entries(before, True).unionByName(entries(after, False)).groupBy("source_id", "kind", "value")
+             .agg(F.max("old").alias("old")).filter(~F.col("old")))
+
+    def of(kind: str) -> Column:
+        return F.when(F.col("kind") == kind, F.col("value"))
+
+    return added.groupBy("source_id").agg(
+        F.when(F.count(of("p")) > 0, "new").otherwise("changed").alias("change"),
+        sorted_distinct(of("s")).alias("new_specializations"), sorted_distinct(of("c")).alias("new_credentials"),
+        sorted_distinct(of("e")).alias("new_contacts"), sorted_distinct(of("a")).alias("new_affiliation_ids"),
+        F.count(of("m")).alias("new_activities"))
+
+
 def event_participation(events: DataFrame, memberships: DataFrame) -> DataFrame:
     """Per activity: distinct people and their sorted distinct roles.
 
