@@ -197,17 +197,40 @@ def test_learning_does_not_depend_on_partitions(spark):
     assert min(gains) > 0 and max(gains) < 1.2 * min(gains)
 
 
-def test_every_participant_becomes_the_assistant(spark):
+def plain_perspectives(turns, per_part=None):
+    """(conversation, speaker, part) -> (turns, text, what the speaker says)."""
+    dialogues = {}
+    for conv, turn, role, text in turns:
+        part = 0 if per_part is None else None if turn is None else turn // per_part
+        dialogues.setdefault((conv, part), []).append((turn, role, text))
+    out = {}
+    for (conv, part), said in dialogues.items():
+        said.sort(key=lambda t: [(v is not None, v) for v in t])
+        for speaker in {role for c, _, role, _ in turns if c == conv} - {None, "system"}:
+            text, own = "", []
+            for _, role, words in said:
+                text += ("<|assistant|>" if role == speaker else "<|system|>" if role == "system"
+                         else f"<|user name={role or 'unknown'}|>") + "\n"
+                end = len(text) + len(words or "") + len(perspectives.END)
+                own += [(len(text), end)] if role == speaker else []
+                text += (words or "") + perspectives.END
+            out[conv, speaker, part] = (len(said), text, own)
+    return out
+
+
+@pytest.mark.parametrize("per_part", [None, 256])
+def test_every_participant_becomes_the_assistant(spark, per_part):
+    # Invented chats: odd ones, and a long one of five speakers.
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", "Hello"), (1, 3, "ann", None),
-             (1, 300, "bob", "Bye"), (2, 0, None, "nobody"), (3, 0, "ann", "x"), (3, 0, "ann", "x")]  # invented chat
-    out = {(r["conv_id"], r["speaker"], r["part"]): r for r in perspectives.rotate(
-        spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")).collect()}
-    assert set(out) == {(1, "ann", 0), (1, "bob", 0), (1, "ann", 1), (1, "bob", 1), (3, "ann", 0)}
-    ann = out[1, "ann", 0]
-    assert ann["text"] == ("<|system|>\nBe kind.<|end|>\n<|assistant|>\nHi<|end|>\n<|user name=bob|>\nHello<|end|>\n"
-                           "<|assistant|>\n<|end|>\n")
-    assert [ann["text"][s["start"]:s["end"]] for s in ann["mask"]] == ["Hi<|end|>\n", "<|end|>\n"]
-    assert out[3, "ann", 0]["n_turns"] == 2 and out[1, "ann", 1]["mask"] == []
+             (1, 300, "bob", "Bye"), (2, 0, None, "nobody"), (3, 0, "ann", "x"), (3, 0, "ann", "x"), (3, None, "é🙂", "🙂"),
+             (4, 0, "system", "alone"), (None, 5, "ann", "lost"), (None, 5, None, None)]
+    rng = random.Random(9)
+    turns += [(5, i, rng.choice(["a", "bb", "ccc", None, "system"]), "w " * rng.randint(0, 5)) for i in range(3000)]
+    frame = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string").repartition(5)
+    rows = perspectives.rotate(frame, per_part).collect()
+    found = {(r["conv_id"], r["speaker"], r["part"]): (r["n_turns"], r["text"], [tuple(s) for s in r["mask"]]) for r in rows}
+    assert len(found) == len(rows) and found == plain_perspectives(turns, per_part)
+    assert perspectives.rotate(frame.limit(0), per_part).count() == 0
 
 
 def test_token_counts_equal_the_library(docs, rows, nothing):
