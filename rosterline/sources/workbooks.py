@@ -12,6 +12,7 @@ Spark.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import pandas as pd
@@ -23,7 +24,7 @@ import rosterline
 
 from rosterline.functions.markers import is_marker
 from rosterline.schema import REQUIRED_HEADERS, SHEET_HEADERS, SHEET_ROW_COLUMNS, header_column
-from rosterline.sources.xlsx import UnreadableWorkbook, read_first_sheet
+from rosterline.sources.xlsx import UnreadableWorkbook, first_sheet_rows
 
 _HEADER_TO_COLUMN = {h: header_column(h) for h in SHEET_HEADERS}
 
@@ -39,50 +40,60 @@ DECODED_SCHEMA = (
 _EMPTY_CELLS = {c: None for c in SHEET_ROW_COLUMNS}
 
 
-def decode_file(path: str, landed_us: int, content: bytes) -> list[dict]:
+# Rows of a sheet, and decoded records, that a task holds at a time.
+HELD_ROWS = 20_000
+
+
+def _readable_rows(content: bytes, held_rows: int) -> Iterator[tuple[int, dict[int, str]]]:
+    """The rows of a workbook that was read to its end without a fault, so that a
+    damaged one gives none. A sheet of more than ``held_rows`` is read again for
+    its rows instead of being held."""
+    rows = first_sheet_rows(content)
+    held = list(itertools.islice(rows, held_rows))
+    more = sum(1 for _ in rows)
+    return first_sheet_rows(content) if more else iter(held)
+
+
+def decode_file(path: str, landed_us: int, content: bytes, held_rows: int = HELD_ROWS) -> Iterator[dict]:
     """Records of one landing file (see module doc)."""
     base = {"path": path, "landed_us": landed_us, **_EMPTY_CELLS}
     try:
-        sheet = read_first_sheet(content if content is not None else b"")
+        rows = _readable_rows(content if content is not None else b"", held_rows)
     except UnreadableWorkbook:
-        return [{**base, "kind": "file", "status": "unreadable", "sheet_row": None,
-                 "headers": None, "missing": None}]
-    header_cells = sheet.rows.get(1, {})
+        yield {**base, "kind": "file", "status": "unreadable", "sheet_row": None, "headers": None, "missing": None}
+        return
+    number, header_cells = next(rows, (1, {}))
+    if number != 1:
+        header_cells = {}
     headers = [header_cells[i] for i in sorted(header_cells) if header_cells[i] != ""]
     present = set(headers)
     missing = [h for h in REQUIRED_HEADERS if h not in present]
     status = "missing_header" if missing else "ok"
-    out = [{**base, "kind": "file", "status": status, "sheet_row": None,
-            "headers": headers, "missing": missing}]
+    yield {**base, "kind": "file", "status": status, "sheet_row": None, "headers": headers, "missing": missing}
     if missing:
-        return out
+        return
     # Column position of each known header; the first occurrence wins.
     positions: dict[str, int] = {}
     for i in sorted(header_cells):
         col = _HEADER_TO_COLUMN.get(header_cells[i])
         if col is not None and col not in positions:
             positions[col] = i
-    for row_no in sorted(sheet.rows):
-        if row_no <= 1:
-            continue
-        cells = sheet.rows[row_no]
+    for row_no, cells in rows:
         values = {}
         for col, i in positions.items():
             v = cells.get(i)
             values[col] = None if v is None or is_marker(v) else v
         if all(v is None for v in values.values()):
             continue
-        out.append({**base, **values, "kind": "row", "status": "ok", "sheet_row": row_no,
-                    "headers": None, "missing": None})
-    return out
+        yield {**base, **values, "kind": "row", "status": "ok", "sheet_row": row_no, "headers": None, "missing": None}
 
 
 def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        records = []
-        for path, landed_us, content in zip(batch["path"], batch["landed_us"], batch["content"]):
-            records.extend(decode_file(path, int(landed_us), content))
-        yield pd.DataFrame.from_records(records, columns=DECODED_COLUMNS)
+        files = zip(batch["path"], batch["landed_us"], batch["content"])
+        records = itertools.chain.from_iterable(decode_file(path, int(us), content) for path, us, content in files)
+        while part := list(itertools.islice(records, HELD_ROWS)):
+            yield pd.DataFrame.from_records(part, columns=DECODED_COLUMNS)
 
 
 def read_landing_folder(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:

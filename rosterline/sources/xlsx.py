@@ -11,10 +11,11 @@ This runs inside Spark tasks, one workbook at a time.
 from __future__ import annotations
 
 import io
+import lzma
 import posixpath
 import zipfile
 import zlib
-from dataclasses import dataclass, field
+from collections.abc import Iterator
 from decimal import Decimal, InvalidOperation
 from xml.etree import ElementTree as ET
 
@@ -27,13 +28,6 @@ class UnreadableWorkbook(Exception):
     """The content is not a readable workbook."""
 
 
-@dataclass
-class Sheet:
-    """Cells of one sheet: ``rows`` maps a 1-based row number to a dict of
-    0-based column index -> cell text (numbers already formatted)."""
-    rows: dict[int, dict[int, str]] = field(default_factory=dict)
-
-
 def column_index(ref: str) -> int:
     """0-based column index of a cell reference such as 'AB12'."""
     n = 0
@@ -95,13 +89,34 @@ def _first_sheet_part(z: zipfile.ZipFile) -> str:
     return posixpath.normpath(posixpath.join("xl", target))
 
 
+def _elements(z: zipfile.ZipFile, part: str, parent: str, tag: str) -> Iterator[ET.Element]:
+    """The elements ``tag`` directly under the first ``parent`` of an XML part, read
+    one by one and forgotten after use. The part is read to its end, so that damage
+    anywhere in it is found."""
+    with z.open(part) as stream:
+        path: list[ET.Element] = []
+        found = None
+        for event, elem in ET.iterparse(stream, ("start", "end")):
+            if event == "start":
+                path.append(elem)
+                if found is None and elem.tag == parent:
+                    found = elem
+                continue
+            path.pop()
+            if path and path[-1] is found:
+                if elem.tag == tag:
+                    yield elem
+                found.clear()
+            elif found not in path:
+                elem.clear()
+                if path:
+                    path[-1].clear()
+
+
 def _shared_strings(z: zipfile.ZipFile) -> list[str]:
-    try:
-        data = z.read("xl/sharedStrings.xml")
-    except KeyError:
+    if "xl/sharedStrings.xml" not in z.namelist():
         return []
-    root = ET.fromstring(data)
-    return [_text_of(si) for si in root.iter(_MAIN + "si")]
+    return [_text_of(si) for si in _elements(z, "xl/sharedStrings.xml", _MAIN + "sst", _MAIN + "si")]
 
 
 def _cell_text(c, shared: list[str]) -> str | None:
@@ -121,26 +136,15 @@ def _cell_text(c, shared: list[str]) -> str | None:
     return v.text  # 'str' (formula result), 'e' (error text), 'd' (ISO date)
 
 
-def read_first_sheet(content: bytes) -> Sheet:
-    """Cells of the first sheet; raises ``UnreadableWorkbook`` for anything
-    that is not a readable workbook (not a zip, truncated, a damaged or
-    encrypted member, an unknown compression, bad XML)."""
-    try:
-        with zipfile.ZipFile(io.BytesIO(content)) as z:
-            part = _first_sheet_part(z)
-            shared = _shared_strings(z)
-            root = ET.fromstring(z.read(part))
-    except (zipfile.BadZipFile, zlib.error, KeyError, ET.ParseError, ValueError, IndexError,
-            EOFError, OSError, RuntimeError) as exc:
-        raise UnreadableWorkbook(str(exc)) from exc
-    sheet = Sheet()
-    data = root.find(_MAIN + "sheetData")
-    if data is None:
-        return sheet
-    row_no = 0
-    try:
-        for row in data.iter(_MAIN + "row"):
-            row_no = int(row.get("r")) if row.get("r") else row_no + 1
+def _rows(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
+    with zipfile.ZipFile(io.BytesIO(content)) as z:
+        part = _first_sheet_part(z)
+        shared = _shared_strings(z)
+        last = 0
+        for row in _elements(z, part, _MAIN + "sheetData", _MAIN + "row"):
+            number = int(row.get("r")) if row.get("r") else last + 1
+            if number <= last:
+                raise UnreadableWorkbook(f"row {number} comes after row {last}")
             cells: dict[int, str] = {}
             col = -1
             for c in row.iter(_MAIN + "c"):
@@ -149,7 +153,19 @@ def read_first_sheet(content: bytes) -> Sheet:
                 text = _cell_text(c, shared)
                 if text is not None:
                     cells[col] = text
-            sheet.rows[row_no] = cells
-    except (ValueError, IndexError) as exc:
+            last = number
+            yield number, cells
+
+
+def first_sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
+    """The rows of the first sheet in order: the 1-based row number and the cell
+    texts by 0-based column, numbers already formatted.
+
+    Raises ``UnreadableWorkbook``, perhaps after some rows, for anything that is
+    not a readable workbook (not a zip, truncated, a damaged or encrypted member, an
+    unknown compression, bad XML, rows out of order)."""
+    try:
+        yield from _rows(content)
+    except (zipfile.BadZipFile, zlib.error, lzma.LZMAError, KeyError, ET.ParseError, ValueError, IndexError,
+            EOFError, OSError, RuntimeError) as exc:
         raise UnreadableWorkbook(str(exc)) from exc
-    return sheet

@@ -14,7 +14,7 @@ from rosterline.plans import reports
 from rosterline.sinks.jdbc import merge_statement
 from rosterline.sinks.load import append_new, upsert
 from rosterline.sinks.store import TableStore
-from rosterline.sources.xlsx import UnreadableWorkbook, read_first_sheet
+from rosterline.sources.xlsx import UnreadableWorkbook, first_sheet_rows
 from rosterline.streaming import restart
 
 T0 = datetime(2024, 1, 1, tzinfo=timezone.utc)
@@ -85,7 +85,7 @@ def test_damaged_workbooks_are_unreadable_not_fatal():
             at = whole.find(mark, at + 1)
     for content in (damaged, encrypted):
         with pytest.raises(UnreadableWorkbook):
-            read_first_sheet(bytes(content))
+            list(first_sheet_rows(bytes(content)))
 
 
 def test_a_folder_without_a_real_month_is_no_late_file(spark):

@@ -4,6 +4,7 @@ The roster contents are made up for the test.
 """
 
 import io
+import tracemalloc
 import zipfile
 from datetime import datetime, timezone
 from xml.sax.saxutils import escape
@@ -12,7 +13,7 @@ import pytest
 
 from rosterline.schema import SHEET_HEADERS
 from rosterline.sources import workbooks
-from rosterline.sources.xlsx import UnreadableWorkbook, column_index, number_text, read_first_sheet
+from rosterline.sources.xlsx import UnreadableWorkbook, column_index, first_sheet_rows, number_text
 
 NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 RNS = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
@@ -88,10 +89,46 @@ def test_helpers():
 
 def test_unreadable_contents():
     with pytest.raises(UnreadableWorkbook):
-        read_first_sheet(b"Faculty list, see attached")
+        list(first_sheet_rows(b"Faculty list, see attached"))
     good = workbook([(1, ["HCP Full Name"])])
     with pytest.raises(UnreadableWorkbook):
-        read_first_sheet(good[: len(good) // 2])
+        list(first_sheet_rows(good[: len(good) // 2]))
+
+
+def large_workbook(n, last=""):
+    """A roster of ``n`` rows with numbers for names, and XML text after the last one."""
+    content = workbook([(1, list(SHEET_HEADERS))])
+    out = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(content)) as old, zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as new:
+        for name in old.namelist():
+            text = old.read(name).decode()
+            if name.endswith("sheet1.xml"):
+                rows = "".join(f'<row r="{i}"><c r="A{i}"><v>{i}</v></c><c r="C{i}"><v>7</v></c></row>' for i in range(2, n + 2))
+                text = text.replace("</sheetData>", rows + last + "</sheetData><hyperlinks><hyperlink/></hyperlinks>")
+            new.writestr(name, text)
+    return out.getvalue()
+
+
+def test_a_large_sheet_is_read_in_bounded_memory():
+    content = large_workbook(60_000)
+    tracemalloc.start()
+    n = sum(r["hcp_full_name"] == str(r["sheet_row"]) for r in workbooks.decode_file("a", 0, content, held_rows=500)
+            if r["kind"] == "row")
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert n == 60_000 and peak < 5_000_000
+
+
+def test_rows_are_the_same_held_or_read_again():
+    content = large_workbook(40)
+    held, again = (list(workbooks.decode_file("a", 0, content, held_rows=n)) for n in (1000, 7))
+    assert held == again and len(held) == 41
+
+
+@pytest.mark.parametrize("last", ["<row", '<row r="3"/>', '<row><c t="s"><v>999</v></c></row>'])
+def test_a_fault_behind_many_rows_leaves_no_row(last):
+    records = list(workbooks.decode_file("a", 0, large_workbook(50, last), held_rows=10))
+    assert [(r["kind"], r["status"]) for r in records] == [("file", "unreadable")]
 
 
 def test_decode_cases(spark):
