@@ -85,6 +85,22 @@ def test_restart_result_does_not_depend_on_stops(spark, data_root, tmp_folder, d
     assert again.count() == out.count()
 
 
+def test_restart_commits_by_rows_not_by_number_of_files(spark, data_root, tmp_folder):
+    data_dir = f"{data_root}/sf0.01"
+    raw, base = inputs.sheet_rows(spark, data_dir), inputs.event_store(spark, data_dir)
+    store = TableStore(spark, tmp_folder)
+    with pytest.raises(restart.StopRequested):
+        restart.load_files(spark, raw, store, base, T1, stop_after=2)
+    assert store.read(restart.LOADED).count() == 2
+    out = restart.load_files(spark, raw, store, base, T1, rows_per_commit=5000)
+    files = raw.select("source_file").distinct().count()
+    # Two commits of the first call, and the others by rows: far fewer than files.
+    assert 4 <= len(store.versions(restart.LOADED)) <= 2 + raw.count() // 5000 + 1 < files
+    loaded = [r.source_file for r in store.read(restart.LOADED).collect()]
+    assert len(loaded) == len(set(loaded)) == files
+    assert sorted(map(tuple, out.drop("created_at", "updated_at").collect()), key=repr) == _batch_result(spark, data_dir)
+
+
 def test_streaming_ingest_is_order_and_replay_independent(spark, data_root, tmp_folder):
     data_dir = f"{data_root}/sf0.001"
     raw = inputs.sheet_rows(spark, data_dir)
