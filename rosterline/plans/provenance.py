@@ -6,10 +6,10 @@ no table has to be built to learn what would be lost without a file.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterline.functions.keys import part
+from rosterline.functions.keys import packed, part
 from rosterline.functions.lists import clean_item, raw_items
 from rosterline.functions.text import empty_to_null, fold, strip
 from rosterline.plans import recipes
@@ -58,11 +58,15 @@ def file_withdrawal_impact(raw: DataFrame, source: str = "cme", therapeutic_area
     take out of the table. Tables to which a file adds nothing have no row."""
     rows = identified_rows(raw.select("row_id", "source_file", *[c for c in SHEET_ROW_COLUMNS if c in raw.columns]),
                            source, keep=("source_file",))
+    # Numbers stand for files in the shuffles, and packed digests for keys. One small row
+    # per file is all that one task sorts here.
+    files = raw.select("source_file").distinct().withColumn("file", F.row_number().over(Window.orderBy("source_file")))
     # One row per key and file first, so a key on every row costs one row per file.
-    support = supported_keys(rows, source, therapeutic_area).distinct()
-    alone = (support.groupBy("table_name", "key")
-             .agg(F.min("source_file").alias("source_file"), F.max("source_file").alias("_last"))
-             .filter(F.col("source_file") == F.col("_last")))
-    counted = (support.select("source_file", "table_name", F.lit(1).alias("keys"), F.lit(0).alias("only_here"))
-               .union(alone.select("source_file", "table_name", F.lit(0), F.lit(1))))
-    return counted.groupBy("source_file", "table_name").agg(F.sum("keys").alias("keys"), F.sum("only_here").alias("only_here"))
+    support = (supported_keys(rows, source, therapeutic_area).join(F.broadcast(files), "source_file")
+               .select("file", "table_name", packed("key").alias("key")).distinct())
+    alone = (support.groupBy("table_name", "key").agg(F.min("file").alias("file"), F.max("file").alias("_last"))
+             .filter(F.col("file") == F.col("_last")))
+    counted = (support.select("file", "table_name", F.lit(1).alias("keys"), F.lit(0).alias("only_here"))
+               .union(alone.select("file", "table_name", F.lit(0), F.lit(1))))
+    counts = counted.groupBy("file", "table_name").agg(F.sum("keys").alias("keys"), F.sum("only_here").alias("only_here"))
+    return counts.join(F.broadcast(files), "file").select("source_file", "table_name", "keys", "only_here")
