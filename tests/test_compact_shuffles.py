@@ -1,11 +1,14 @@
 """Copy removal and keyed tables move no more than they need, with the same rows."""
 
+import re
 import tracemalloc
 
 from pyspark.sql import functions as F
 
 from rosterline.functions.keys import hash_key, packed, unpacked
-from rosterline.operators.dedup import first_texts_per_key, one_copy_each
+from rosterline.operators.dedup import distinct_keep_least, distinct_long_rows, first_texts_per_key, one_copy_each
+from rosterline.plans import staging
+from rosterline.schema import SHEET_ROW_COLUMNS
 from rosterline.sinks.store import Table, newer_parts
 from rosterline.sources import workbooks
 from tests.test_workbooks import large_workbook
@@ -48,3 +51,29 @@ def test_newer_parts():
     before = {"t": Table((1, 2)), "u": Table((1,))}
     after = {"t": Table((1, 2, 3)), "u": Table((2,)), "v": Table((1,))}
     assert {n: t.parts for n, t in newer_parts(before, after).items()} == {"t": (3,), "u": (2,), "v": (1,)}
+
+
+def test_long_rows_are_compared_by_digest(spark):
+    rows = [(4, "x", None), (2, "x", None), (2, "x", None), (3, None, "x"), (5, "y", "z")]
+    df = spark.createDataFrame(rows, "row_id long, a string, b string")
+    out = distinct_long_rows(df, ["a", "b"], "row_id", F.sha2(F.to_json(F.struct("a", "b")), 256))
+    expected = [("x", None, 2), (None, "x", 3), ("y", "z", 5)]
+    assert sorted(map(tuple, out.collect()), key=lambda r: r[2]) == expected
+    assert sorted(map(tuple, distinct_keep_least(df, ["a", "b"], "row_id").collect()), key=lambda r: r[2]) == expected
+
+
+def hashed_texts(df):
+    """The grouping keys of the hash tables in a plan, which hold every distinct value of a task."""
+    return re.findall(r"HashAggregate\(keys=\[([^\]]*)\]", df._jdf.queryExecution().executedPlan().toString())
+
+
+def test_staging_holds_no_texts_of_an_input_split(spark):
+    raw = spark.createDataFrame([(i, *["text"] * len(SHEET_ROW_COLUMNS)) for i in (2, 1)],
+                                ", ".join(["row_id long", *[f"{c} string" for c in SHEET_ROW_COLUMNS]]))
+    staged = staging.stage(raw)
+    assert [r.row_id for r in staged.collect()] == [1]
+    keys = hashed_texts(staged) + hashed_texts(staging.staging_rejects(raw))
+    assert keys and not any("overview" in k for k in keys)
+    # Whole rows are compared only after they were dealt to more tasks.
+    plan = staging.distinct_sheet_rows(raw)._jdf.queryExecution().executedPlan().toString()
+    assert "overview" not in plan[plan.rindex("Exchange"):].partition("HashAggregate")[2]
