@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rosterline.functions.keys import hash_key, packed, unpacked
 from rosterline.operators.dedup import distinct_keep_least, distinct_long_rows, first_texts_per_key, one_copy_each
-from rosterline.plans import staging
+from rosterline.plans import pipeline, staging
 from rosterline.schema import SHEET_ROW_COLUMNS
 from rosterline.sinks.store import Table, newer_parts
 from rosterline.sources import workbooks
@@ -67,9 +67,13 @@ def hashed_texts(df):
     return re.findall(r"HashAggregate\(keys=\[([^\]]*)\]", df._jdf.queryExecution().executedPlan().toString())
 
 
+def two_copies(spark):
+    return spark.createDataFrame([(i, *["text"] * len(SHEET_ROW_COLUMNS)) for i in (2, 1)],
+                                 ", ".join(["row_id long", *[f"{c} string" for c in SHEET_ROW_COLUMNS]]))
+
+
 def test_staging_holds_no_texts_of_an_input_split(spark):
-    raw = spark.createDataFrame([(i, *["text"] * len(SHEET_ROW_COLUMNS)) for i in (2, 1)],
-                                ", ".join(["row_id long", *[f"{c} string" for c in SHEET_ROW_COLUMNS]]))
+    raw = two_copies(spark)
     staged = staging.stage(raw)
     assert [r.row_id for r in staged.collect()] == [1]
     keys = hashed_texts(staged) + hashed_texts(staging.staging_rejects(raw))
@@ -77,3 +81,9 @@ def test_staging_holds_no_texts_of_an_input_split(spark):
     # Whole rows are compared only after they were dealt to more tasks.
     plan = staging.distinct_sheet_rows(raw)._jdf.queryExecution().executedPlan().toString()
     assert "overview" not in plan[plan.rindex("Exchange"):].partition("HashAggregate")[2]
+
+
+def test_written_stage_has_no_copies_and_what_the_tables_need(spark, tmp_folder):
+    staged = pipeline.stage_once(spark, two_copies(spark), f"{tmp_folder}/staged", "cme")
+    assert [r.row_id for r in staged.collect()] == [1]
+    assert {"overview", "source_id"} < set(staged.columns) and "hcp_full_name" not in staged.columns
